@@ -85,29 +85,45 @@ def numeric_summary(df: DataFrame, group: Sequence[str], value: str, with_quanti
 def pairwise_correlation(df: DataFrame, columns: Sequence[str], full_matrix: bool = False) -> DataFrame:
     """Pearson correlation for every pair of columns with pairwise deletion.
 
-    Each row's values are packed in one array and exploded into its pairs
-    (i <= j); one aggregation by pair then accumulates the co-moments with
-    Spark's numerically stable ``regr_*`` aggregates, which skip a pair
-    where either value is NULL.  r is NULL (never an error) when fewer than
-    two pairs exist or a column is constant over them.
+    Each row is exploded by one generator into its pairs (i <= j) and one
+    aggregation by pair accumulates the co-moments with Spark's numerically
+    stable ``regr_*`` aggregates, which skip a pair where either value is
+    NULL.  Map-side partial aggregation leaves one row per pair and task, so
+    only p(p+1)/2 small rows per task are shuffled, however many rows there
+    are.  r is NULL (never an error) when fewer than two pairs exist or a
+    column is constant over them.
 
     Returns (var1, var2, n_pairs, r); the upper triangle with the diagonal,
     or the full symmetric matrix when ``full_matrix``.
     """
     names = list(columns)
-    vals = F.array(*[F.col(f"`{c}`").cast("double") for c in names])
-    exploded = (
-        df.select(vals.alias("v"))
-        .select(F.posexplode("v").alias("i", "x"), F.col("v"))
-        .select("i", "x", F.posexplode("v").alias("j", "y"))
-        .where(F.col("j") >= F.col("i"))
+    cols = [F.col(f"`{c}`").cast("double") for c in names]
+    cols = [F.when(~F.isnan(c), c) for c in cols]
+    pairs = F.array(
+        *[
+            F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), cols[i].alias("x"), cols[j].alias("y"))
+            for i in range(len(names))
+            for j in range(i, len(names))
+        ]
     )
+    # Inferring constraints through a wide projection of CASE columns is
+    # exponential in the number of columns and adds no useful filter here.
+    df.sparkSession.conf.set("spark.sql.constraintPropagation.enabled", "false")
+    exploded = df.select(F.inline(pairs)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
     moments = exploded.groupBy("i", "j").agg(
-        F.count(F.when(F.col("x").isNotNull() & F.col("y").isNotNull(), 1)).alias("n_pairs"),
+        F.count(F.lit(1)).alias("n_pairs"),
         F.regr_sxy(F.col("y"), F.col("x")).alias("sxy"),
         F.regr_sxx(F.col("y"), F.col("x")).alias("sxx"),
         F.regr_syy(F.col("y"), F.col("x")).alias("syy"),
     )
+    last = len(names) - 1
+    grid = df.sparkSession.range(len(names)).select(
+        F.col("id").cast("int").alias("i"), F.explode(F.sequence(F.col("id").cast("int"), F.lit(last))).alias("j")
+    )
+    # Every pair is reported, also pairs that never occur together.
+    moments = F.broadcast(grid).join(moments, ["i", "j"], "left").withColumn(
+        "n_pairs", F.coalesce(F.col("n_pairs"), F.lit(0))
+    )
     r = F.when(
         (F.col("n_pairs") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
         F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")),
@@ -141,13 +157,12 @@ def histogram_bins(df: DataFrame, value: str, width: float, center_type: str = "
     x = F.col(value).cast("double")
     half = width / 2.0
     counts = df.select(x.alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x")).groupBy("x").agg(F.count(F.lit(1)).alias("n"))
-    lowest = counts.agg(F.min("x").alias("xmin"))
+    lowest = counts.agg(F.min("x")).scalar()
     pos = (F.col("x") - F.lit(half)) / F.lit(width)
     idx = F.ceil(pos)
-    on_edge = (F.col("x") == F.col("xmin")) & (pos == F.floor(pos))
+    on_edge = (F.col("x") == lowest) & (pos == F.floor(pos))
     binned = (
-        counts.crossJoin(F.broadcast(lowest))
-        .select(F.when(on_edge, idx + 1).otherwise(idx).alias("b"), "n")
+        counts.select(F.when(on_edge, idx + 1).otherwise(idx).alias("b"), "n")
         .groupBy("b")
         .agg(F.sum("n").alias("n"))
     )

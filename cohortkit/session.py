@@ -16,6 +16,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Wide projections of many CASE columns make constraint inference
+    # exponential at planning time; the inferred filters are not needed.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
