@@ -63,10 +63,13 @@ def regex_detect(c, pattern: str, ignore_case: bool = False) -> Column:
 
 
 def round_half_even(c, digits: int = 2) -> Column:
-    return F.bround(_col(c), digits)
+    """Round half to even at ``digits`` decimals, deciding ties on the value
+    rounded to 12 decimals first, so that binary noise such as
+    2.0949999999999998 for the midpoint 2.095 does not break a tie."""
+    return F.bround(_col(c).cast("decimal(38,12)"), digits).cast("double")
 
 
 def format_decimal(c, digits: int = 2) -> Column:
     """Fixed-decimals label ('0.72'), NULL for NULL."""
     c = _col(c)
-    return F.when(c.isNotNull(), F.format_string(f"%.{digits}f", F.bround(c, digits)))
+    return F.when(c.isNotNull(), F.format_string(f"%.{digits}f", round_half_even(c, digits)))

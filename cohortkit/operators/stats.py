@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 QUANTILE_LEVELS = (0.05, 0.25, 0.5, 0.75, 0.95)
@@ -55,6 +55,62 @@ def exact_quantiles(x, levels: Sequence[float] = QUANTILE_LEVELS) -> Column:
     return F.percentile(_col(x), F.array(*[F.lit(p) for p in levels]))
 
 
+def _holds(idx: Column) -> Column:
+    """The distinct value whose run of sorted positions contains ``idx``."""
+    return (F.col("__start") <= idx) & (idx < F.col("__end"))
+
+
+def interpolated_quantiles(
+    df: DataFrame,
+    group: Sequence[str],
+    value: str,
+    levels: Sequence[float] = QUANTILE_LEVELS,
+    names: Sequence[str] = ("q5", "q25", "median", "q75", "q95"),
+) -> DataFrame:
+    """Exact quantiles by linear interpolation between order statistics.
+
+    With the n non-NULL values sorted as x[0..n-1], the p-quantile at
+    h = (n-1)p is x[floor h] + (h - floor h)(x[floor h + 1] - x[floor h]),
+    evaluated in exactly that form.  Rows are first reduced to counts per
+    distinct value (a partial aggregation, so repeats never travel); the
+    order statistics are then read off cumulative counts over the distinct
+    values of each group.  Memory per group is bounded by its number of
+    distinct values, which suits scores and day counts; use
+    :func:`approx_quantiles` for unbounded columns.
+
+    Returns the group columns, ``n`` and one column per level (only groups
+    with at least one value).
+    """
+    v = F.col(value)
+    counts = (
+        df.select(*group, v.cast("double").alias("__v"))
+        .where(F.col("__v").isNotNull() & ~F.isnan("__v"))
+        .groupBy(*group, "__v")
+        .agg(F.count(F.lit(1)).alias("__c"))
+    )
+    running = Window.partitionBy(*group).orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = counts.withColumn("__end", F.sum("__c").over(running)).withColumn(
+        "__n", F.sum("__c").over(Window.partitionBy(*group))
+    ).withColumn("__start", F.col("__end") - F.col("__c"))
+    aggs = [F.first("__n").alias("n")]
+    for i, p in enumerate(levels):
+        h = (F.col("__n") - 1).cast("double") * F.lit(float(p))
+        k = F.floor(h)
+        k1 = F.least(k + 1, F.col("__n") - 1)
+        aggs.append(F.max(F.when(_holds(k), F.col("__v"))).alias(f"__lo{i}"))
+        aggs.append(F.max(F.when(_holds(k1), F.col("__v"))).alias(f"__hi{i}"))
+        aggs.append(F.first(h - k).alias(f"__f{i}"))
+    picked = cum.groupBy(*group).agg(*aggs)
+    return picked.select(
+        *group,
+        "n",
+        *[
+            (F.col(f"__lo{i}") + F.col(f"__f{i}") * (F.col(f"__hi{i}") - F.col(f"__lo{i}"))).alias(name)
+            for i, name in enumerate(names)
+        ],
+    )
+
+
 def approx_quantiles(x, levels: Sequence[float] = QUANTILE_LEVELS, accuracy: int = 10000) -> Column:
     """Quantile sketch: returned values occur in the data and their rank is
     within ``n / accuracy`` of the exact rank, in bounded memory per group."""

@@ -33,5 +33,5 @@ r AS (
 )
 
 SELECT var1, var2, n_pairs, abs(r) AS abs_r,
-       CASE WHEN r IS NOT NULL THEN printf('%.2f', round_even(abs(r), 2)) END AS label
+       CASE WHEN r IS NOT NULL THEN printf('%.2f', CAST(round_even(CAST(abs(r) AS DECIMAL(38, 12)), 2) AS DOUBLE)) END AS label
 FROM r

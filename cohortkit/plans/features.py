@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import age_years
-from cohortkit.functions.logic import case_recode, format_decimal
+from cohortkit.functions.logic import case_recode, format_decimal, round_half_even
 from cohortkit.functions.text import blank_to_null_all, nan_to_null
-from cohortkit.operators.stats import approx_quantiles, exact_quantiles, pairwise_correlation
+from cohortkit.operators.stats import approx_quantiles, interpolated_quantiles, pairwise_correlation
 from cohortkit.plans.common import route_of
 from cohortkit.sources.tables import read_table
 
@@ -83,34 +83,24 @@ def _long_features(feats: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def _round2(c):
-    return F.bround(c, 2)
+    return round_half_even(c, 2)
 
 
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feature: min, 5/25/50/75/95% quantiles, max, mean, sd and IQR."""
+    """Per feature: min, 5/25/50/75/95% quantiles, max, mean, sd and IQR,
+    rounded half to even to two decimals."""
     feats = analysis_features(spark, data_dir)
     long = _long_features(feats, FEATURE_COLUMNS)
     v = F.col("value")
-    agg = long.groupBy("variable").agg(
-        F.min(v).alias("min"),
-        exact_quantiles(v).alias("q"),
-        F.max(v).alias("max"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("sd"),
+    moments = long.groupBy("variable").agg(
+        F.min(v).alias("min"), F.max(v).alias("max"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("sd")
     )
-    r = _round2
+    quantiles = interpolated_quantiles(long, ["variable"], "value")
+    agg = moments.join(quantiles, "variable", "left")
     return agg.select(
         "variable",
-        r(F.col("min")).alias("min"),
-        r(F.col("q")[0]).alias("q5"),
-        r(F.col("q")[1]).alias("q25"),
-        r(F.col("q")[2]).alias("median"),
-        r(F.col("q")[3]).alias("q75"),
-        r(F.col("q")[4]).alias("q95"),
-        r(F.col("max")).alias("max"),
-        r(F.col("mean")).alias("mean"),
-        r(F.col("sd")).alias("sd"),
-        r(F.col("q")[3] - F.col("q")[1]).alias("IQR"),
+        *[_round2(F.col(c)).alias(c) for c in ["min", "q5", "q25", "median", "q75", "q95", "max", "mean", "sd"]],
+        _round2(F.col("q75") - F.col("q25")).alias("IQR"),
     )
 
 

@@ -11,7 +11,7 @@ from cohortkit.functions.text import nan_to_null
 from cohortkit.operators.quality import presence_flags, window_flags
 from cohortkit.operators.records import exclude, latest_with_ties, top_one
 from cohortkit.operators.reshape import category_codes, pivot_wide
-from cohortkit.operators.stats import exact_quantiles, histogram_bins, pairwise_correlation
+from cohortkit.operators.stats import histogram_bins, interpolated_quantiles, pairwise_correlation
 from cohortkit.plans.common import (
     BASELINE,
     ONLINE_DIRECT,
@@ -226,13 +226,13 @@ def visit_score_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_quantiles_by_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interpolated mBPI quantiles per event; events without a score get n 0
+    and NULL quantiles."""
     v = visits(spark, data_dir).select("StudyEvent", nan_to_null(F.col("mBPI")).alias("m"))
-    q = v.groupBy("StudyEvent").agg(F.count("m").alias("n"), exact_quantiles(F.col("m")).alias("q"))
-    return q.select(
-        "StudyEvent",
-        "n",
-        *[F.col("q")[i].alias(n) for i, n in enumerate(["q05", "q25", "median", "q75", "q95"])],
-    )
+    names = ["q05", "q25", "median", "q75", "q95"]
+    q = interpolated_quantiles(v, ["StudyEvent"], "m", names=names).drop("n").withColumnRenamed("StudyEvent", "__e")
+    n = v.groupBy("StudyEvent").agg(F.count("m").alias("n"))
+    return n.join(q, F.col("StudyEvent").eqNullSafe(F.col("__e")), "left").select("StudyEvent", "n", *names)
 
 
 def score_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
