@@ -186,8 +186,9 @@ def pairwise_correlation(df: DataFrame, columns: Sequence[str], full_matrix: boo
     )
     # r of a column with itself is exactly 1 when defined.
     r = F.when((F.col("i") == F.col("j")) & r.isNotNull(), F.lit(1.0)).otherwise(r)
-    # Clamp the last-bit overshoot of floating sums into [-1, 1].
-    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # Clamp the last-bit overshoot of floating sums into [-1, 1]
+    # (greatest and least skip NULLs, so keep NULL apart).
+    r = F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
     label = F.array(*[F.lit(c) for c in names])
     tri = moments.select("i", "j", "n_pairs", r.alias("r"))
     if full_matrix:
