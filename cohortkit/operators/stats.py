@@ -141,7 +141,7 @@ def numeric_summary(df: DataFrame, group: Sequence[str], value: str, with_quanti
 def pairwise_correlation(df: DataFrame, columns: Sequence[str], full_matrix: bool = False) -> DataFrame:
     """Pearson correlation for every pair of columns with pairwise deletion.
 
-    Each row is exploded by one generator into its pairs (i <= j) and one
+    Each row is exploded into its present pairs (i <= j) and one
     aggregation by pair accumulates the co-moments with Spark's numerically
     stable ``regr_*`` aggregates, which skip a pair where either value is
     NULL.  Map-side partial aggregation leaves one row per pair and task, so
@@ -153,19 +153,20 @@ def pairwise_correlation(df: DataFrame, columns: Sequence[str], full_matrix: boo
     or the full symmetric matrix when ``full_matrix``.
     """
     names = list(columns)
-    cols = [F.col(f"`{c}`").cast("double") for c in names]
-    cols = [F.when(~F.isnan(c), c) for c in cols]
-    pairs = F.array(
-        *[
-            F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), cols[i].alias("x"), cols[j].alias("y"))
-            for i in range(len(names))
-            for j in range(i, len(names))
-        ]
-    )
+    values = F.array(*[F.col(f"`{c}`").cast("double") for c in names])
     # Inferring constraints through a wide projection of CASE columns is
     # exponential in the number of columns and adds no useful filter here.
     df.sparkSession.conf.set("spark.sql.constraintPropagation.enabled", "false")
-    exploded = df.select(F.inline(pairs)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    # Two position-exploding generators over one small array keep the
+    # generated code compact (a literal list of all pairs would not fit a
+    # Java method), and the pair filter runs in the same stage.
+    exploded = (
+        df.select(values.alias("v"))
+        .select(F.posexplode("v").alias("i", "x"), "v")
+        .where(F.col("x").isNotNull() & ~F.isnan("x"))
+        .select("i", "x", F.posexplode("v").alias("j", "y"))
+        .where((F.col("j") >= F.col("i")) & F.col("y").isNotNull() & ~F.isnan("y"))
+    )
     moments = exploded.groupBy("i", "j").agg(
         F.count(F.lit(1)).alias("n_pairs"),
         F.regr_sxy(F.col("y"), F.col("x")).alias("sxy"),
