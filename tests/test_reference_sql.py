@@ -10,7 +10,7 @@ import pytest
 
 from tests.conftest import data_root
 from tests.plan_catalog import job, reference_sql
-from tests.sql_oracle import compare
+from tests.sql_reference import compare
 
 SQL = reference_sql()
 
