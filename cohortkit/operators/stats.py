@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortkit.session import relax_constraint_inference
+
 QUANTILE_LEVELS = (0.05, 0.25, 0.5, 0.75, 0.95)
 
 
@@ -154,9 +156,7 @@ def pairwise_correlation(df: DataFrame, columns: Sequence[str], full_matrix: boo
     """
     names = list(columns)
     values = F.array(*[F.col(f"`{c}`").cast("double") for c in names])
-    # Inferring constraints through a wide projection of CASE columns is
-    # exponential in the number of columns and adds no useful filter here.
-    df.sparkSession.conf.set("spark.sql.constraintPropagation.enabled", "false")
+    relax_constraint_inference(df.sparkSession)
     # Two position-exploding generators over one small array keep the
     # generated code compact (a literal list of all pairs would not fit a
     # Java method), and the pair filter runs in the same stage.

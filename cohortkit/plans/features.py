@@ -11,6 +11,7 @@ from cohortkit.functions.logic import case_recode, format_decimal, round_half_ev
 from cohortkit.functions.text import blank_to_null_all, nan_to_null
 from cohortkit.operators.stats import approx_quantiles, interpolated_quantiles, pairwise_correlation
 from cohortkit.plans.common import route_of
+from cohortkit.session import relax_constraint_inference
 from cohortkit.sources.tables import read_table
 
 # The 20 roster scores and their analysis labels, in roster order.
@@ -50,6 +51,7 @@ SEX_CODES = [("Male", 1.0), ("Female", 2.0), ("Unknown", 0.0)]
 def build_analysis_features(subjects: DataFrame) -> DataFrame:
     """Blank- and NaN-cleaned roster with labelled scores, coded sex and age
     at randomisation to one decimal."""
+    relax_constraint_inference(subjects.sparkSession)
     s = blank_to_null_all(subjects)
     sex = case_recode([(F.col("Sex") == text, code) for text, code in SEX_CODES])
     return s.select(

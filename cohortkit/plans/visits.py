@@ -22,6 +22,7 @@ from cohortkit.plans.common import (
     cohort,
 )
 from cohortkit.plans.features import VISIT_SCORES
+from cohortkit.session import relax_constraint_inference
 from cohortkit.sources.tables import read_table
 
 ASSESSMENT_EVENTS = [ONLINE_DIRECT, ONLINE_SEQUENTIAL, BASELINE]
@@ -67,6 +68,7 @@ def build_visit_matrix(pain_visits: DataFrame, cohort_df: DataFrame) -> DataFram
     Each (subject, event) cell takes one whole visit row: the latest date,
     then the greatest value of each later value in order (NULL last).
     """
+    relax_constraint_inference(pain_visits.sparkSession)
     treated = cohort_df.where(F.col("Treated")).select(*COHORT_OUT)
     rows = pain_visits.where(F.col("StudyEvent").isin(ASSESSMENT_EVENTS)).select(
         "SubjectID",

@@ -23,6 +23,16 @@ RECOMMENDED_CONF = {
 }
 
 
+def relax_constraint_inference(spark: SparkSession) -> None:
+    """Turn off constraint inference for a session that plans wide projections.
+
+    With dozens of CASE columns, inferring IS NOT NULL constraints through
+    projections, generators and joins is exponential in the number of
+    columns at planning time; it only adds filters, so results are unchanged.
+    """
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "cohortkit") -> SparkSession:
     """Build (or reuse) a local session with the settings above."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
