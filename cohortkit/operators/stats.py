@@ -62,6 +62,43 @@ def _holds(idx: Column) -> Column:
     return (F.col("__start") <= idx) & (idx < F.col("__end"))
 
 
+def cumulative_counts(counts: DataFrame, group: Sequence[str], value: str, count: str) -> DataFrame:
+    """Add ``__start``, ``__end`` (the 0-based run of sorted positions each
+    distinct value covers within its group) and ``__n`` (the group's total).
+
+    ``counts`` holds one row per (group, value) with its ``count``.  The rows
+    are range-partitioned on (group, value), so a group with many distinct
+    values is cut into slices on several tasks; running counts are taken
+    within each slice, and each slice's offset is the size of the same
+    group's earlier slices, read from a table of at most one row per
+    (slice, group).  No task ever holds a whole large group.
+    """
+    parts = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = counts.repartitionByRange(max(1, parts), *[F.col(g).asc_nulls_last() for g in group], F.col(value).asc()).withColumn(
+        "__slice", F.spark_partition_id()
+    )
+    within = Window.partitionBy("__slice", *group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sliced = sliced.withColumn("__local_end", F.sum(count).over(within))
+    sizes = sliced.groupBy("__slice", *group).agg(F.max("__local_end").alias("__size"))
+    earlier = Window.partitionBy(*group).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        F.col("__slice").alias("__o_slice"),
+        *[F.col(g).alias(f"__o_{g}") for g in group],
+        F.coalesce(F.sum("__size").over(earlier), F.lit(0)).alias("__offset"),
+        F.sum("__size").over(Window.partitionBy(*group)).alias("__n"),
+    )
+    on = sliced["__slice"] == offsets["__o_slice"]
+    for g in group:
+        on = on & sliced[g].eqNullSafe(offsets[f"__o_{g}"])
+    joined = sliced.join(offsets, on, "inner")
+    return joined.select(
+        *[sliced[c] for c in counts.columns],
+        (F.col("__offset") + F.col("__local_end")).alias("__end"),
+        (F.col("__offset") + F.col("__local_end") - F.col(count)).alias("__start"),
+        F.col("__n"),
+    )
+
+
 def interpolated_quantiles(
     df: DataFrame,
     group: Sequence[str],
@@ -75,10 +112,10 @@ def interpolated_quantiles(
     h = (n-1)p is x[floor h] + (h - floor h)(x[floor h + 1] - x[floor h]),
     evaluated in exactly that form.  Rows are first reduced to counts per
     distinct value (a partial aggregation, so repeats never travel); the
-    order statistics are then read off cumulative counts over the distinct
-    values of each group.  Memory per group is bounded by its number of
-    distinct values, which suits scores and day counts; use
-    :func:`approx_quantiles` for unbounded columns.
+    order statistics are then read off cumulative counts
+    (:func:`cumulative_counts`), which cut a large group into range slices
+    over several tasks, and a final aggregation keeps only the values at the
+    wanted positions.
 
     Returns the group columns, ``n`` and one column per level (only groups
     with at least one value).
@@ -90,10 +127,7 @@ def interpolated_quantiles(
         .groupBy(*group, "__v")
         .agg(F.count(F.lit(1)).alias("__c"))
     )
-    running = Window.partitionBy(*group).orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counts.withColumn("__end", F.sum("__c").over(running)).withColumn(
-        "__n", F.sum("__c").over(Window.partitionBy(*group))
-    ).withColumn("__start", F.col("__end") - F.col("__c"))
+    cum = cumulative_counts(counts, group, "__v", "__c")
     aggs = [F.first("__n").alias("n")]
     for i, p in enumerate(levels):
         h = (F.col("__n") - 1).cast("double") * F.lit(float(p))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-import time
 import uuid
+from datetime import datetime, timezone
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -179,42 +181,68 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def land_extracts(spark: SparkSession, data_dir: str, out_root: str | None = None) -> str:
+def _run_all(writes: list[Callable[[], None]], concurrency: int) -> None:
+    """Run independent writes as concurrent Spark jobs and re-raise the first
+    failure once all have ended.
+
+    Each write is already parallel across the cluster; submitting them
+    together keeps executors busy while small tables plan, commit and
+    finish, instead of idling between one table's last task and the next
+    table's first.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        futures = [pool.submit(w) for w in writes]
+    for f in futures:
+        f.result()
+
+
+def land_extracts(spark: SparkSession, data_dir: str, out_root: str | None = None, concurrency: int = 4) -> str:
     """Write one typed, cleaned Parquet table per extract and a quarantine
     table of unreadable values, as a new complete version under ``out_root``.
 
     Each run writes a fresh version folder (``version=<time>-<id>``) and never
     touches earlier ones, so a rerun replaces what readers see
-    (:func:`latest_landing`) without appending to or deleting anything.
-    Returns the version folder.
+    (:func:`latest_landing`) without appending to or deleting anything.  The
+    ``_COMPLETE`` marker is written only after every table has committed, so
+    a failed or interrupted run leaves a version that readers skip.  Up to
+    ``concurrency`` tables are written at once.  Returns the version folder.
     """
     root = (out_root or f"{shared_root(spark)}/cohortkit/landing").rstrip("/")
-    version = f"{root}/version={time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    version = f"{root}/version={stamp}-{uuid.uuid4().hex[:8]}"
+    writes: list[Callable[[], None]] = []
     quarantine = []
     for t in INGEST_TABLES:
         df = read_table(spark, data_dir, t)
-        typed_extract(df).write.mode("errorifexists").parquet(f"{version}/{t}")
+        typed = typed_extract(df)
+        writes.append(lambda typed=typed, t=t: typed.write.mode("errorifexists").parquet(f"{version}/{t}"))
         q = quarantine_rows(df, t)
         if q is not None:
             quarantine.append(q)
     out = quarantine[0]
     for q in quarantine[1:]:
         out = out.unionByName(q)
-    out.write.mode("errorifexists").partitionBy("table_name").parquet(f"{version}/_quarantine")
+    writes.append(lambda: out.write.mode("errorifexists").partitionBy("table_name").parquet(f"{version}/_quarantine"))
+    _run_all(writes, concurrency)
     spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("errorifexists").text(f"{version}/_COMPLETE")
     return version
 
 
 def latest_landing(spark: SparkSession, out_root: str) -> str | None:
-    """Newest complete version folder under ``out_root``."""
+    """Newest complete version folder under ``out_root``, in the form
+    :func:`land_extracts` returned it (version names sort by time)."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(out_root)
     fs = path.getFileSystem(conf)
     if not fs.exists(path):
         return None
-    done = [str(s.getPath().toString()) for s in fs.listStatus(path) if fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_COMPLETE"))]
-    return sorted(done)[-1] if done else None
+    done = [
+        s.getPath().getName()
+        for s in fs.listStatus(path)
+        if s.getPath().getName().startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_COMPLETE"))
+    ]
+    return f"{out_root.rstrip('/')}/{sorted(done)[-1]}" if done else None
 
 
 def raw_extract_ingest(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:

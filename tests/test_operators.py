@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import math
 import random
 
 import numpy as np
@@ -53,6 +54,25 @@ def test_interpolated_quantiles_match_numpy(spark):
     assert np.allclose([got["b"][c] for c in ["q5", "q25", "median", "q75", "q95"]], expect)
 
 
+def test_interpolated_quantiles_split_a_hot_group_across_slices(spark):
+    rng = random.Random(11)
+    # One group holds most rows and thousands of distinct values, so its
+    # range slices span several tasks; a NULL group, NaN and a one-value
+    # group ride along.
+    rows = [("hot", rng.uniform(-50, 50)) for _ in range(6000)]
+    rows += [("hot", 1.5)] * 300 + [("hot", float("nan")), ("hot", None)]
+    rows += [(None, float(v)) for v in [3, 1, 2, 2]] + [("one", 4.0)]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(5)
+    levels = [0.05, 0.25, 0.5, 0.75, 0.95]
+    names = ["q5", "q25", "median", "q75", "q95"]
+    got = {r["g"]: r for r in interpolated_quantiles(df, ["g"], "x").collect()}
+    assert set(got) == {"hot", None, "one"}
+    for g in got:
+        vals = np.array([x for k, x in rows if k == g and x is not None and not math.isnan(x)])
+        assert got[g]["n"] == len(vals)
+        assert np.allclose([got[g][c] for c in names], np.quantile(vals, levels, method="linear"), rtol=0, atol=1e-9)
+
+
 def test_pairwise_correlation_with_pairwise_deletion(spark):
     rows = [(1.0, 2.0, 5.0), (2.0, 1.0, 5.0), (3.0, 5.0, 5.0), (None, 9.0, 5.0), (7.0, None, 5.0)]
     df = spark.createDataFrame(rows, "a double, b double, c double")
