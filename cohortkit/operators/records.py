@@ -95,6 +95,27 @@ def latest_single(df: DataFrame, partition: str | Sequence[str], by: str, tie_br
     return top_one(df, partition, [F.col(by).desc_nulls_last(), *tie_breakers])
 
 
+def number_rows(df: DataFrame, order: Sequence[Column], name: str = "row_number") -> DataFrame:
+    """Number rows 1, 2, ... in one global ``order``, which should leave no
+    ties for the numbering to be deterministic.
+
+    A window without a partition would move every row into a single task.
+    Instead the rows are range-partitioned on ``order`` into slices, numbered
+    within each slice, and shifted by the total size of the slices before
+    theirs.  The offsets table has one row per slice, so its size is bounded
+    by the number of shuffle partitions and it is broadcast.
+    """
+    parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    sliced = df.repartitionByRange(parts, *order).withColumn("__slice", F.spark_partition_id())
+    local = sliced.withColumn("__local", F.row_number().over(Window.partitionBy("__slice").orderBy(*order)))
+    sizes = local.groupBy("__slice").agg(F.max("__local").alias("__size"))
+    before = Window.orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__slice", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"))
+    return local.join(F.broadcast(offsets), "__slice").select(
+        *[local[f"`{c}`"] for c in df.columns], (F.col("__offset") + F.col("__local")).alias(name)
+    )
+
+
 def check_union_types(left: DataFrame, right: DataFrame) -> None:
     """Raise when two tables share a column name with different types
     (Spark would otherwise coerce silently)."""

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.operators.records import top_one
+from cohortkit.operators.records import number_rows, top_one
 
 
 def unpivot_columns(df: DataFrame, ids: Sequence[str], values: Sequence[str], names_to: str = "variable", values_to: str = "value") -> DataFrame:
@@ -64,13 +64,13 @@ def category_codes(df: DataFrame, label: str, order: Column, code: str = "code",
     """Encode labels as 1, 2, ... in order of first appearance.
 
     First appearance is the least ``order`` value of each label (NULL last),
-    ties broken by the label's binary order.  The distinct-label table is
-    small, so ranking it with one global window is cheap; the row-level data
-    is only aggregated.
+    ties broken by the label's binary order.  The row-level data is only
+    aggregated to one row per label, and the labels are numbered by
+    :func:`number_rows`, so many labels never meet in one task.
     """
     firsts = df.groupBy(label).agg(F.min(order).alias(first_seen))
-    w = Window.orderBy(F.col(first_seen).asc_nulls_last(), F.col(label).asc_nulls_last())
-    return firsts.withColumn(code, F.row_number().over(w).cast("int"))
+    ranked = number_rows(firsts, [F.col(first_seen).asc_nulls_last(), F.col(label).asc_nulls_last()], "__code")
+    return ranked.withColumn(code, F.col("__code").cast("int")).drop("__code")
 
 
 def preferred_order(labels: DataFrame, label: str, preferred: Sequence[str], position: str = "position") -> DataFrame:
@@ -78,5 +78,7 @@ def preferred_order(labels: DataFrame, label: str, preferred: Sequence[str], pos
     alphabetically."""
     listed = F.array(*[F.lit(p) for p in preferred])
     pos = F.array_position(listed, F.col(label))
-    w = Window.orderBy(F.when(pos > 0, pos).otherwise(F.lit(len(preferred) + 1)), F.col(label))
-    return labels.select(label).distinct().withColumn(position, F.row_number().over(w).cast("int"))
+    rank = F.when(pos > 0, pos).otherwise(F.lit(len(preferred) + 1))
+    distinct = labels.select(label).distinct()
+    ranked = number_rows(distinct, [rank.asc(), F.col(label).asc_nulls_last()], "__position")
+    return ranked.withColumn(position, F.col("__position").cast("int")).drop("__position")

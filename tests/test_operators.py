@@ -13,8 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortkit.operators.asof import nearest_prior
-from cohortkit.operators.records import latest_with_ties, stack_by_name, top_one
-from cohortkit.operators.reshape import pivot_wide
+from cohortkit.operators.records import latest_with_ties, number_rows, stack_by_name, top_one
+from cohortkit.operators.reshape import category_codes, pivot_wide, preferred_order
 from cohortkit.operators.stats import (
     histogram_bins,
     interpolated_quantiles,
@@ -73,6 +73,25 @@ def test_interpolated_quantiles_split_a_hot_group_across_slices(spark):
         assert np.allclose([got[g][c] for c in names], np.quantile(vals, levels, method="linear"), rtol=0, atol=1e-9)
 
 
+def test_number_rows_matches_a_sorted_enumeration(spark):
+    rng = random.Random(5)
+    rows = [(rng.choice([None, *range(40)]), f"k{i:05d}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "o int, k string").repartition(7)
+    got = number_rows(df, [F.col("o").asc_nulls_last(), F.col("k").asc()], "n").collect()
+    expect = sorted(rows, key=lambda r: (r[0] is None, r[0] or 0, r[1]))
+    assert sorted((r["n"], r["o"], r["k"]) for r in got) == [(i + 1, o, k) for i, (o, k) in enumerate(expect)]
+
+
+def test_category_codes_and_preferred_order(spark):
+    df = spark.createDataFrame(
+        [("b", 3), ("a", 5), ("c", None), ("b", 1), ("d", 1), (None, 2)], "label string, t int"
+    )
+    codes = {r["label"]: (r["code"], r["first_seen"]) for r in category_codes(df, "label", F.col("t")).collect()}
+    assert codes == {"b": (1, 1), "d": (2, 1), None: (3, 2), "a": (4, 5), "c": (5, None)}
+    pos = {r["label"]: r["position"] for r in preferred_order(df.where("label IS NOT NULL"), "label", ["c", "a"]).collect()}
+    assert pos == {"c": 1, "a": 2, "b": 3, "d": 4}
+
+
 def test_pairwise_correlation_with_pairwise_deletion(spark):
     rows = [(1.0, 2.0, 5.0), (2.0, 1.0, 5.0), (3.0, 5.0, 5.0), (None, 9.0, 5.0), (7.0, None, 5.0)]
     df = spark.createDataFrame(rows, "a double, b double, c double")
