@@ -34,6 +34,7 @@ def pivot_wide(
     values: Sequence[str],
     order: Sequence[Column] | None = None,
     sep: str = "_",
+    keys_unique: bool = False,
 ) -> DataFrame:
     """Long to wide with one or many value columns, named ``{value}{sep}{name}``
     and grouped by value (all names of the first value, then the next).
@@ -41,11 +42,13 @@ def pivot_wide(
     ``names`` fixes the output schema without a job.  Several rows for one id
     and name are an error unless ``order`` is given; then the first whole row
     under ``order`` fills the cells (values are never mixed across rows).
+    ``keys_unique`` says the caller has already reduced the input to one row
+    per id and name, so neither a pick nor a check is run.
     """
     key = [*ids, names_from]
     if order is not None:
         df = top_one(df, key, order)
-    else:
+    elif not keys_unique:
         dup = df.groupBy(*key).count().where(F.col("count") > 1).limit(1).count()
         if dup:
             raise ValueError("several rows share an id and a name; pass an order to choose one")

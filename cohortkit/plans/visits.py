@@ -78,14 +78,18 @@ def build_visit_matrix(pain_visits: DataFrame, cohort_df: DataFrame) -> DataFram
         nan_to_null(F.col("BPIintensScore")).alias("mBPI"),
         *[nan_to_null(F.col(c)).alias(c) for c in MATRIX_VALUES[5:]],
     )
-    joined = rows.join(treated, "SubjectID", "inner").withColumns(
+    # The pick depends on visit columns only, so it runs before the join: each
+    # task keeps at most one row per (subject, event) before anything moves,
+    # and a subject with a huge share of visits reaches the join as two rows.
+    order = [F.col(c).desc_nulls_last() for c in ["PainImpactDate", *MATRIX_VALUES[3:]]]
+    picked = top_one(rows, ["SubjectID", "event"], order)
+    joined = picked.join(treated, "SubjectID", "inner").withColumns(
         {
             "Interval_PItoRand": days_between("P2RANDOMDATE", "PainImpactDate"),
             "Interval_PItoInter": days_between("P2InterventionDate", "PainImpactDate"),
         }
     )
-    order = [F.col(c).desc_nulls_last() for c in ["PainImpactDate", *MATRIX_VALUES[3:]]]
-    wide = pivot_wide(joined, COHORT_OUT, "event", MATRIX_EVENTS, MATRIX_VALUES, order=order)
+    wide = pivot_wide(joined, COHORT_OUT, "event", MATRIX_EVENTS, MATRIX_VALUES, keys_unique=True)
     cells = [f"{v}_{e}" for v in MATRIX_VALUES for e in MATRIX_EVENTS]
     flagged = presence_flags(wide, cells)
     present = [f"{v}_{e}_Present" for e in MATRIX_EVENTS for v in MATRIX_VALUES]
