@@ -46,14 +46,16 @@ def start_form_ingest(
     table_dir: str,
     checkpoint_dir: str,
     file_glob: str = "*.parquet",
-    files_per_batch: int = 1,
+    files_per_batch: int = 256,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start (or resume) the ingest from ``source_dir`` into ``table_dir``.
 
     With ``available_now`` the query processes everything present and stops;
     otherwise it keeps watching the folder.  Reusing ``checkpoint_dir``
-    resumes exactly after the last committed batch.
+    resumes exactly after the last committed batch.  ``files_per_batch``
+    bounds each micro-batch, so a backlog of many files is taken in
+    batches of a predictable size rather than all at once.
     """
     stream = (
         spark.readStream.schema(FORM_ENTRY_SCHEMA)
