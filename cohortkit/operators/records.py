@@ -36,10 +36,23 @@ def exclude(df: DataFrame, others: DataFrame, key: str = "SubjectID", other_key:
     return df.join(right, df[key] == right["__k"], "left_anti")
 
 
-def exclude_records(df: DataFrame, bad: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Remove known bad records listed by their key columns (the listed table
-    is small and bounded by hand-curation, so it is broadcast)."""
-    return df.join(F.broadcast(bad.select(*keys)), on=list(keys), how="left_anti")
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows,
+    else unchanged, so joins with it shuffle (or AQE broadcasts it if its
+    measured size turns out small).
+
+    The rows are counted first, stopping after ``max_rows + 1``, so a hint
+    never ships a table whose size was only assumed.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def exclude_records(df: DataFrame, bad: DataFrame, keys: Sequence[str], max_broadcast_rows: int = 100_000) -> DataFrame:
+    """Remove known bad records listed by their key columns.  A hand-curated
+    list is usually small and then broadcast; a long one is shuffle-joined."""
+    listed = broadcast_if_small(bad.select(*keys), max_broadcast_rows)
+    return df.join(listed, on=list(keys), how="left_anti")
 
 
 def link_through(df: DataFrame, crosswalk: DataFrame, df_key: str, cw_key: str, carry: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import days_between
 from cohortkit.functions.text import site_of
+from cohortkit.operators.records import broadcast_if_small
 from cohortkit.operators.stats import histogram_bins
 from cohortkit.plans.common import BASELINE, cohort
 from cohortkit.session import new_run_dir
@@ -104,8 +105,9 @@ def site_enrolment_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.median("delay").alias("median_delay"),
         F.count("has_baseline").alias("n_baseline"),
     )
-    # The site lookup is a fixed table of a dozen rows.
-    return F.broadcast(sites).join(per_site, "site_code", "left").select(
+    # The site lookup is a fixed table of a dozen rows; it is broadcast once
+    # its count confirms that.
+    return broadcast_if_small(sites).join(per_site, "site_code", "left").select(
         "site_code",
         "site_name",
         F.coalesce("n_subjects", F.lit(0)).alias("n_subjects"),

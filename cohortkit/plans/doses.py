@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.text import is_blank, parse_int32, parse_number, site_of
-from cohortkit.operators.records import latest_with_ties, restrict_to, stack_by_name
+from cohortkit.operators.records import broadcast_if_small, latest_with_ties, restrict_to, stack_by_name
 from cohortkit.plans.common import (
     ONLINE_DIRECT,
     ONLINE_SEQUENTIAL,
@@ -120,8 +120,9 @@ def opioid_dose_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     per_site = per_subject.groupBy(site_of("SubjectID").alias("site_code")).agg(
         F.count("dose").alias("n_dosed"), F.median("dose").alias("median_dose"), F.max("dose").alias("max_dose")
     )
-    # The site lookup is a fixed table of a dozen rows.
-    sites = F.broadcast(read_table(spark, data_dir, "sites").select("site_code"))
+    # The site lookup is a fixed table of a dozen rows; it is broadcast once
+    # its count confirms that.
+    sites = broadcast_if_small(read_table(spark, data_dir, "sites").select("site_code"))
     return sites.join(per_site, "site_code", "left").select(
         "site_code",
         F.coalesce("n_dosed", F.lit(0)).alias("n_dosed"),

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortkit.operators.asof import nearest_prior
-from cohortkit.operators.records import latest_with_ties, number_rows, stack_by_name, top_one
+from cohortkit.operators.records import exclude_records, latest_with_ties, number_rows, stack_by_name, top_one
 from cohortkit.operators.reshape import category_codes, pivot_wide, preferred_order
 from cohortkit.operators.stats import (
     histogram_bins,
@@ -92,6 +92,23 @@ def test_category_codes_and_preferred_order(spark):
     assert pos == {"c": 1, "a": 2, "b": 3, "d": 4}
 
 
+def test_exclude_records_broadcasts_only_a_counted_short_list(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1), (None, 1), ("c", 3)], "k string, v int")
+    bad = spark.createDataFrame([("a", 2), ("c", 3), (None, 1)], "k string, v int")
+    def key(r):
+        return (r[0] or "", r[1])
+
+    expect = sorted([("a", 1), ("b", 1), (None, 1)], key=key)
+
+    short = exclude_records(df, bad, ["k", "v"])
+    long = exclude_records(df, bad, ["k", "v"], max_broadcast_rows=2)
+    assert sorted(map(tuple, short.collect()), key=key) == expect
+    assert sorted(map(tuple, long.collect()), key=key) == expect
+    hint = "strategy=broadcast"
+    assert hint in short._jdf.queryExecution().optimizedPlan().toString()
+    assert hint not in long._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_pairwise_correlation_with_pairwise_deletion(spark):
     rows = [(1.0, 2.0, 5.0), (2.0, 1.0, 5.0), (3.0, 5.0, 5.0), (None, 9.0, 5.0), (7.0, None, 5.0)]
     df = spark.createDataFrame(rows, "a double, b double, c double")
