@@ -129,6 +129,27 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "row_number"
     )
 
 
+# Largest number of copies produced from one array when identical records are
+# expanded back into rows; larger counts are expanded in chunks of this size.
+EXPAND_CHUNK = 4096
+
+
+def repeat_rows(df: DataFrame, count: str) -> DataFrame:
+    """Each row ``count`` times, without ``count``.
+
+    Counts are first cut into chunks of at most :data:`EXPAND_CHUNK`, so no
+    generated array is longer than a chunk or than count / chunk.
+    """
+    n = F.col(count)
+    chunks = F.concat(
+        F.array_repeat(F.lit(EXPAND_CHUNK), (n / EXPAND_CHUNK).cast("int")),
+        F.array((n % EXPAND_CHUNK).cast("int")),
+    )
+    cols = [c for c in df.columns if c != count]
+    sized = df.select(*cols, F.explode(chunks).alias("__chunk")).where(F.col("__chunk") > 0)
+    return sized.select(*cols, F.explode(F.array_repeat(F.lit(True), F.col("__chunk"))).alias("__copy")).drop("__copy")
+
+
 def check_union_types(left: DataFrame, right: DataFrame) -> None:
     """Raise when two tables share a column name with different types
     (Spark would otherwise coerce silently)."""

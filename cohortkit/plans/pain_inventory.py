@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.dates import days_between
 from cohortkit.functions.text import blank_to_null, parse_int32, parse_number, parse_text_date
 from cohortkit.operators.asof import nearest_prior
-from cohortkit.operators.records import top_one
+from cohortkit.operators.records import repeat_rows, top_one
 from cohortkit.plans.common import ONLINE_BPI, RANDOMIZATION_BPI, cohort
 from cohortkit.sources.tables import read_table
 
@@ -109,14 +109,19 @@ def timeline_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def subject_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of a subject with its date rank and days since the first.
 
-    The rank of a date is one plus the number of the subject's records on
-    earlier dates (NULL dates last).  It is computed on per-(subject, date)
-    counts - at most one row per calendar day per subject - and joined back,
-    so a subject with a huge share of all records never lands whole in one
-    window task.
+    Identical records are first collapsed to one row with a count (a partial
+    aggregation, so each table is scanned and its dates parsed once).  The
+    rank of a date is one plus the number of the subject's records on
+    earlier dates (NULL dates last); it is computed on per-(subject, date)
+    counts - at most one row per calendar day per subject - and joined back
+    on (subject, date), so a subject with a huge share of all records never
+    lands whole in one window task.  Collapsed records are then expanded
+    back to one row per input record.
     """
     recs = timeline_records(spark, data_dir)
-    per_day = recs.groupBy("SubjectID", "event_date").agg(F.count(F.lit(1)).alias("n"))
+    keys = ["SubjectID", "source", "StudyEvent", "event_date"]
+    collapsed = recs.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    per_day = collapsed.groupBy("SubjectID", "event_date").agg(F.sum("__n").alias("n"))
     w = Window.partitionBy("SubjectID").orderBy(F.col("event_date").asc_nulls_last())
     before = F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1))
     first = F.min("event_date").over(Window.partitionBy("SubjectID"))
@@ -126,5 +131,6 @@ def subject_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.coalesce(before, F.lit(0)) + 1).cast("int").alias("seq"),
         days_between(F.col("event_date"), first).alias("days_since_first"),
     )
-    cond = recs["SubjectID"].eqNullSafe(ranks["__sid"]) & recs["event_date"].eqNullSafe(ranks["__date"])
-    return recs.join(ranks, cond, "inner").select("SubjectID", "source", "StudyEvent", "event_date", "seq", "days_since_first")
+    cond = collapsed["SubjectID"].eqNullSafe(ranks["__sid"]) & collapsed["event_date"].eqNullSafe(ranks["__date"])
+    ranked = collapsed.join(ranks, cond, "inner").select(*keys, "seq", "days_since_first", "__n")
+    return repeat_rows(ranked, "__n")

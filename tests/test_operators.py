@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortkit.operators.asof import nearest_prior
-from cohortkit.operators.records import exclude_records, latest_with_ties, number_rows, stack_by_name, top_one
+from cohortkit.operators.records import EXPAND_CHUNK, exclude_records, latest_with_ties, number_rows, repeat_rows, stack_by_name, top_one
 from cohortkit.operators.reshape import category_codes, pivot_wide, preferred_order
 from cohortkit.operators.stats import (
     histogram_bins,
@@ -109,6 +109,14 @@ def test_exclude_records_broadcasts_only_a_counted_short_list(spark):
     assert hint not in long._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_repeat_rows_across_chunk_boundaries(spark):
+    counts = [1, 2, EXPAND_CHUNK - 1, EXPAND_CHUNK, EXPAND_CHUNK + 1, 3 * EXPAND_CHUNK + 7]
+    df = spark.createDataFrame([(f"r{i}", None if i == 2 else i, n) for i, n in enumerate(counts)], "k string, v int, n long")
+    got = {(r["k"], r["v"]): r["c"] for r in repeat_rows(df, "n").groupBy("k", "v").agg(F.count(F.lit(1)).alias("c")).collect()}
+    assert got == {(f"r{i}", None if i == 2 else i): n for i, n in enumerate(counts)}
+    assert repeat_rows(df, "n").columns == ["k", "v"]
+
+
 def test_pairwise_correlation_with_pairwise_deletion(spark):
     rows = [(1.0, 2.0, 5.0), (2.0, 1.0, 5.0), (3.0, 5.0, 5.0), (None, 9.0, 5.0), (7.0, None, 5.0)]
     df = spark.createDataFrame(rows, "a double, b double, c double")
