@@ -147,6 +147,30 @@ def interpolated_quantiles(
     )
 
 
+def attach_quantiles(
+    summary: DataFrame,
+    df: DataFrame,
+    group: Sequence[str],
+    value: str,
+    levels: Sequence[float],
+    names: Sequence[str],
+) -> DataFrame:
+    """``summary`` (one row per group) with exact interpolated quantiles of
+    ``value`` from ``df`` added as ``names``, matched on the group columns
+    with NULL as a group of its own; groups without values get NULL.
+
+    Unlike Spark's ``median``/``percentile`` aggregates, whose final merge
+    holds every distinct value of a group in one task, this uses
+    :func:`interpolated_quantiles`, which splits a large group over tasks.
+    """
+    q = interpolated_quantiles(df, group, value, levels, names)
+    q = q.select(*[F.col(g).alias(f"__q_{g}") for g in group], *names)
+    on = F.lit(True)
+    for g in group:
+        on = on & summary[g].eqNullSafe(q[f"__q_{g}"])
+    return summary.join(q, on, "left").drop(*[f"__q_{g}" for g in group])
+
+
 def approx_quantiles(x, levels: Sequence[float] = QUANTILE_LEVELS, accuracy: int = 10000) -> Column:
     """Quantile sketch: returned values occur in the data and their rank is
     within ``n / accuracy`` of the exact rank, in bounded memory per group."""

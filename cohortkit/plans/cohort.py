@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.dates import days_between
 from cohortkit.functions.text import site_of
 from cohortkit.operators.records import broadcast_if_small
-from cohortkit.operators.stats import histogram_bins
+from cohortkit.operators.stats import attach_quantiles, histogram_bins
 from cohortkit.plans.common import BASELINE, cohort
 from cohortkit.session import new_run_dir
 from cohortkit.sources.csv import write_csv_checked
@@ -102,9 +102,9 @@ def site_enrolment_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_subjects"),
         F.count("P2InterventionDate").alias("n_treated"),
         F.count(F.when(F.col("P2Direct") == 1, 1)).alias("n_direct"),
-        F.median("delay").alias("median_delay"),
         F.count("has_baseline").alias("n_baseline"),
     )
+    per_site = attach_quantiles(per_site, per_subject, ["site_code"], "delay", [0.5], ["median_delay"])
     # The site lookup is a fixed table of a dozen rows; it is broadcast once
     # its count confirms that.
     return broadcast_if_small(sites).join(per_site, "site_code", "left").select(

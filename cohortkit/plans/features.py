@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.dates import age_years
 from cohortkit.functions.logic import case_recode, format_decimal, round_half_even
 from cohortkit.functions.text import blank_to_null_all, nan_to_null
-from cohortkit.operators.stats import approx_quantiles, interpolated_quantiles, pairwise_correlation
+from cohortkit.operators.stats import approx_quantiles, attach_quantiles, interpolated_quantiles, pairwise_correlation
 from cohortkit.plans.common import route_of
 from cohortkit.session import relax_constraint_inference
 from cohortkit.sources.tables import read_table
@@ -154,17 +154,18 @@ def numeric_profile_approx(spark: SparkSession, data_dir: str, accuracy: int = 1
 
 def age_by_sex_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age at randomisation per coded sex, NULL code included."""
-    feats = analysis_features(spark, data_dir)
-    age = F.col(f"`{AGE}`")
-    return feats.groupBy("Sex").agg(
+    feats = analysis_features(spark, data_dir).select("Sex", F.col(f"`{AGE}`").alias("age"))
+    age = F.col("age")
+    summary = feats.groupBy("Sex").agg(
         F.count(F.lit(1)).alias("n"),
         F.count(age).alias("n_age"),
         F.avg(age).alias("mean_age"),
         F.stddev_samp(age).alias("sd_age"),
         F.min(age).alias("min_age"),
-        F.median(age).alias("median_age"),
         F.max(age).alias("max_age"),
     )
+    with_median = attach_quantiles(summary, feats, ["Sex"], "age", [0.5], ["median_age"])
+    return with_median.select("Sex", "n", "n_age", "mean_age", "sd_age", "min_age", "median_age", "max_age")
 
 
 def subject_scores_long(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from cohortkit.functions.dates import days_between
 from cohortkit.functions.logic import case_recode
 from cohortkit.functions.text import nan_to_null, parse_int32, parse_text_date
 from cohortkit.operators.records import latest_with_ties, restrict_to, stack_by_name, top_one
-from cohortkit.operators.stats import min_all_or_null, sorted_distinct_list
+from cohortkit.operators.stats import attach_quantiles, min_all_or_null, sorted_distinct_list
 from cohortkit.plans.common import ONLINE_DIRECT, P1_PRE_INTERVENTION, cohort, randomised_ids
 from cohortkit.plans.doses import forms
 from cohortkit.sources.tables import read_table
@@ -89,14 +89,16 @@ def outcome_by_medication(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     classes = medication_classes(spark, data_dir).select("SubjectID", "Medication_List")
     s = F.col("score")
-    return subjects.join(classes, "SubjectID", "left").groupBy("Medication_List").agg(
+    joined = subjects.join(classes, "SubjectID", "left")
+    summary = joined.groupBy("Medication_List").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(s).alias("mean"),
         F.stddev_samp(s).alias("sd"),
         min_all_or_null(s).alias("min"),
-        F.median(s).alias("median"),
         F.max(s).alias("max"),
     )
+    with_median = attach_quantiles(summary, joined, ["Medication_List"], "score", [0.5], ["median"])
+    return with_median.select("Medication_List", "n", "mean", "sd", "min", "median", "max")
 
 
 INSURANCE_FIELDS = [
