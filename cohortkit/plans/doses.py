@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.text import is_blank, parse_int32, parse_number, site_of
 from cohortkit.operators.records import broadcast_if_small, latest_with_ties, restrict_to, stack_by_name
-from cohortkit.operators.stats import attach_quantiles
+from cohortkit.operators.stats import interpolated_quantiles
 from cohortkit.plans.common import (
     ONLINE_DIRECT,
     ONLINE_SEQUENTIAL,
@@ -118,8 +118,9 @@ def _max_dose(df: DataFrame, name: str) -> DataFrame:
 def opioid_dose_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site: dosed subjects and the median and maximum of their highest dose."""
     per_subject = _max_dose(dose_combined(spark, data_dir), "dose").select(site_of("SubjectID").alias("site_code"), "dose")
-    per_site = per_subject.groupBy("site_code").agg(F.count("dose").alias("n_dosed"), F.max("dose").alias("max_dose"))
-    per_site = attach_quantiles(per_site, per_subject, ["site_code"], "dose", [0.5], ["median_dose"])
+    # One pass gives the count (n), the median and the maximum (the 1.0 level).
+    per_site = interpolated_quantiles(per_subject, ["site_code"], "dose", [0.5, 1.0], ["median_dose", "max_dose"])
+    per_site = per_site.withColumnRenamed("n", "n_dosed")
     # The site lookup is a fixed table of a dozen rows; it is broadcast once
     # its count confirms that.
     sites = broadcast_if_small(read_table(spark, data_dir, "sites").select("site_code"))
