@@ -33,44 +33,56 @@ def subject_column(table: str) -> str:
     return "subjectid" if table == "postcodes" else "SubjectID"
 
 
-def table_scorecard(df: DataFrame, table: str, roster: DataFrame) -> DataFrame:
-    """One scorecard row for one table.
+def key_counts(df: DataFrame, table: str) -> DataFrame:
+    """(table_name, __key, __rows, __distinct): rows and distinct rows of
+    ``df`` per subject key.
 
     Rows are first collapsed to distinct rows with a copy count (a partial
-    aggregation, so duplicates never travel), then matched to the roster once.
+    aggregation, so duplicates never travel).  Identical rows share their
+    key, so the distinct rows are then summed per key: one row per subject,
+    however many rows a subject has.
     """
-    key = subject_column(table)
+    k = F.col(f"`{subject_column(table)}`")
     copies = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("__copies"))
-    if table == "subjects":
-        marked = copies.withColumn("__known", F.lit(True))
-    else:
-        ids = roster.select(F.col("SubjectID").alias(key)).distinct().withColumn("__known", F.lit(True))
-        marked = copies.join(ids, key, "left")
-    k = F.col(key)
-    blank = k.isNull() | (F.trim(k) == "")
-    return marked.agg(
-        F.sum("__copies").alias("n_rows"),
-        F.count(F.lit(1)).alias("__distinct"),
-        F.sum(F.when(blank, F.col("__copies")).otherwise(0)).alias("n_blank_key"),
-        F.sum(F.when(F.col("__known").isNull(), F.col("__copies")).otherwise(0)).alias("n_orphan"),
-        F.count_distinct(k).alias("n_subjects"),
-    ).select(
-        F.lit(table).alias("table_name"),
-        F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows"),
-        (F.coalesce(F.col("n_rows"), F.lit(0)) - F.col("__distinct")).cast("long").alias("n_duplicate"),
-        F.coalesce(F.col("n_blank_key"), F.lit(0)).cast("long").alias("n_blank_key"),
-        F.coalesce(F.col("n_orphan"), F.lit(0)).cast("long").alias("n_orphan"),
-        F.col("n_subjects").cast("long").alias("n_subjects"),
-    )
+    return copies.groupBy(k.alias("__key")).agg(
+        F.sum("__copies").alias("__rows"), F.count(F.lit(1)).alias("__distinct")
+    ).select(F.lit(table).alias("table_name"), "__key", "__rows", "__distinct")
 
 
 def data_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    roster = read_table(spark, data_dir, "subjects")
-    cards = [table_scorecard(read_table(spark, data_dir, t), t, roster) for t in SCORECARD_TABLES]
-    out = cards[0]
-    for c in cards[1:]:
-        out = out.unionByName(c)
-    return out
+    """Per raw table: rows, exact duplicate rows, rows with a blank subject key,
+    rows whose subject is not in the roster, and distinct subjects.
+
+    The per-key counts of all tables are stacked and matched to the roster in
+    one join, then summed per table in one aggregation; a table without rows
+    still gets its row of zeros.
+    """
+    per_key = key_counts(read_table(spark, data_dir, SCORECARD_TABLES[0]), SCORECARD_TABLES[0])
+    for t in SCORECARD_TABLES[1:]:
+        per_key = per_key.unionByName(key_counts(read_table(spark, data_dir, t), t))
+    ids = read_table(spark, data_dir, "subjects").select(F.col("SubjectID").alias("__key")).distinct().withColumn("__known", F.lit(True))
+    marked = per_key.join(ids, "__key", "left")
+    k = F.col("__key")
+    blank = k.isNull() | (F.trim(k) == "")
+    # Every row of the roster itself counts as known.
+    known = F.col("__known").isNotNull() | (F.col("table_name") == F.lit("subjects"))
+    cards = marked.groupBy("table_name").agg(
+        F.sum("__rows").alias("n_rows"),
+        F.sum("__distinct").alias("__distinct"),
+        F.sum(F.when(blank, F.col("__rows")).otherwise(0)).alias("n_blank_key"),
+        F.sum(F.when(~known, F.col("__rows")).otherwise(0)).alias("n_orphan"),
+        F.count(k).alias("n_subjects"),
+    )
+    tables = spark.createDataFrame([(t,) for t in SCORECARD_TABLES], "table_name string")
+    zero = F.lit(0)
+    return tables.join(cards, "table_name", "left").select(
+        "table_name",
+        F.coalesce(F.col("n_rows"), zero).cast("long").alias("n_rows"),
+        (F.coalesce(F.col("n_rows"), zero) - F.coalesce(F.col("__distinct"), zero)).cast("long").alias("n_duplicate"),
+        F.coalesce(F.col("n_blank_key"), zero).cast("long").alias("n_blank_key"),
+        F.coalesce(F.col("n_orphan"), zero).cast("long").alias("n_orphan"),
+        F.coalesce(F.col("n_subjects"), zero).cast("long").alias("n_subjects"),
+    )
 
 
 def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
