@@ -86,16 +86,23 @@ def data_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subjects found in form tables but not in the roster, rows per table."""
+    """Subjects found in form tables but not in the roster, rows per table.
+
+    Rows are counted per (table, subject) first - a partial aggregation, so a
+    subject with many rows reaches the roster match as one row - and the
+    stacked counts of all tables are matched to the roster in one anti join.
+    """
     roster = read_table(spark, data_dir, "subjects").select("SubjectID")
-    parts = []
-    for t in ORPHAN_TABLES:
-        rows = exclude(read_table(spark, data_dir, t).select("SubjectID"), roster)
-        parts.append(rows.groupBy("SubjectID").agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(t).alias("table_name"), "SubjectID", "n_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    counts = [
+        read_table(spark, data_dir, t).groupBy("SubjectID").agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(t).alias("table_name"), "SubjectID", "n_rows"
+        )
+        for t in ORPHAN_TABLES
+    ]
+    stacked = counts[0]
+    for c in counts[1:]:
+        stacked = stacked.unionByName(c)
+    return exclude(stacked, roster)
 
 
 # Text columns that hold dates or numbers, checked and typed at landing.
