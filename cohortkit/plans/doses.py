@@ -74,8 +74,9 @@ def dose_combined(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_log_doses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort subjects with more than one opioid-use log row, with their doses."""
-    logs = restrict_to(forms(spark, data_dir, "opioiduse"), randomised_ids(spark, data_dir))
-    repeated = logs.groupBy("SubjectID").agg(F.count(F.lit(1)).alias("n_log")).where(F.col("n_log") > 1)
+    # Counting before the cohort match sends one row per subject to the join.
+    per_subject = forms(spark, data_dir, "opioiduse").groupBy("SubjectID").agg(F.count(F.lit(1)).alias("n_log"))
+    repeated = restrict_to(per_subject.where(F.col("n_log") > 1), randomised_ids(spark, data_dir))
     doses = dose_combined(spark, data_dir).select("SubjectID", DOSE, "Opioid")
     return repeated.join(doses, "SubjectID", "left").select("SubjectID", "n_log", DOSE, "Opioid")
 
