@@ -119,7 +119,9 @@ def _latest_dated(spark: SparkSession, data_dir: str, date_text: str, date_name:
     rows = read_table(spark, data_dir, "insurance_forms").select(
         "SubjectID", parse_text_date(date_text).alias(date_name), *fields
     ).where(F.col(date_name).isNotNull())
-    latest = latest_with_ties(rows.distinct(), "SubjectID", date_name)
+    # Duplicates never move a subject's latest date, so the pick (cut per task
+    # before its shuffle) runs first and the distinct sees only latest rows.
+    latest = latest_with_ties(rows, "SubjectID", date_name).distinct()
     c = cohort(spark, data_dir).select("SubjectID", "P2RANDOMDATE", "P2InterventionDate", "Interval_RandtoInter")
     return latest.join(c, "SubjectID", "inner").withColumns(
         {
