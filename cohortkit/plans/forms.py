@@ -20,7 +20,10 @@ def demographics_preferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest demographics row per subject, flagged when its event suits the
     subject's route."""
     subjects = read_table(spark, data_dir, "subjects").select("SubjectID", "P2Direct")
-    demo = restrict_to(forms(spark, data_dir, "demographics"), subjects).select("SubjectID", "StudyEvent", "_TDATE")
+    # The pick is per subject and the roster join below keeps roster subjects
+    # only, so the raw rows need no cohort match of their own: each task cuts
+    # every subject to its latest row before anything is shuffled.
+    demo = forms(spark, data_dir, "demographics").select("SubjectID", "StudyEvent", "_TDATE")
     latest = top_one(demo, "SubjectID", [F.col("_TDATE").desc_nulls_last(), F.col("StudyEvent").asc_nulls_last()])
     preferred = ((F.col("P2Direct") == 1) & (F.col("StudyEvent") == ONLINE_DIRECT)) | (
         (F.col("P2Direct") == 0) & (F.col("StudyEvent") == P1_PRE_INTERVENTION)
