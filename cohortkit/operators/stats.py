@@ -7,7 +7,7 @@ aggregation, so a hot key is pre-reduced in each task before it moves.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +31,22 @@ def repeated_keys(df: DataFrame, keys: Sequence[str], name: str = "n", more_than
     return count_by(df, keys, name).where(F.col(name) > more_than)
 
 
+def summarise_across(
+    df: DataFrame,
+    columns: Sequence[str],
+    functions: Mapping[str, Callable[[Column], Column]],
+    names: str = "{col}_{fn}",
+) -> DataFrame:
+    """Every aggregate in ``functions`` over every column in ``columns``, as
+    one row named by ``names`` (column by column, functions in the given
+    order).  It is one global aggregation: each task reduces its rows to one
+    partial row before anything moves.
+    """
+    return df.agg(
+        *[fn(F.col(f"`{c}`")).alias(names.format(col=c, fn=name)) for c in columns for name, fn in functions.items()]
+    )
+
+
 def min_all_or_null(x) -> Column:
     """Minimum that is NULL when any input is NULL."""
     x = _col(x)

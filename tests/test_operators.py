@@ -20,6 +20,7 @@ from cohortkit.operators.stats import (
     interpolated_quantiles,
     min_all_or_null,
     pairwise_correlation,
+    summarise_across,
 )
 
 
@@ -117,6 +118,19 @@ def test_repeat_rows_across_chunk_boundaries(spark):
     assert repeat_rows(df, "n").columns == ["k", "v"]
 
 
+def test_summarise_across_matches_pandas(spark):
+    rows = [(1.0, 10.0), (2.0, None), (None, 30.0), (4.0, 40.0), (4.0, 5.0)]
+    df = spark.createDataFrame(rows, "a double, b double").repartition(3)
+    fns = {"mean": F.avg, "sd": F.stddev_samp, "max": F.max}
+    got = summarise_across(df, ["a", "b"], fns).collect()[0].asDict()
+    assert list(got) == ["a_mean", "a_sd", "a_max", "b_mean", "b_sd", "b_max"]
+    pdf = pd.DataFrame(rows, columns=["a", "b"])
+    for c in ["a", "b"]:
+        assert math.isclose(got[f"{c}_mean"], pdf[c].mean())
+        assert math.isclose(got[f"{c}_sd"], pdf[c].std())
+        assert got[f"{c}_max"] == pdf[c].max()
+
+
 def test_pairwise_correlation_with_pairwise_deletion(spark):
     rows = [(1.0, 2.0, 5.0), (2.0, 1.0, 5.0), (3.0, 5.0, 5.0), (None, 9.0, 5.0), (7.0, None, 5.0)]
     df = spark.createDataFrame(rows, "a double, b double, c double")
