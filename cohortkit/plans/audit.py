@@ -200,6 +200,42 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+QUARANTINE_SCHEMA = "column_name string, raw_value string, row_json string, table_name string"
+
+
+def landed_report(spark: SparkSession, version: str) -> DataFrame:
+    """The per-column report of missing and unreadable values, read from a
+    landed version instead of the raw text.
+
+    A landed value is NULL exactly when the raw text was missing or could
+    not be read, and every unreadable value has a quarantine row, so the
+    report needs only narrow counts over the typed columns and the
+    quarantine: no raw table is scanned or parsed again.
+    """
+    invalid = (
+        spark.read.schema(QUARANTINE_SCHEMA)
+        .parquet(f"{version}/_quarantine")
+        .groupBy("table_name", "column_name")
+        .agg(F.count(F.lit(1)).alias("n_invalid"))
+    )
+    parts = []
+    for t in INGEST_TABLES:
+        landed = spark.read.parquet(f"{version}/{t}")
+        checks = checked_columns(landed)
+        if not checks:
+            continue
+        wide = landed.agg(F.count(F.lit(1)).alias("__n"), *[F.count(F.when(F.col(c).isNull(), 1)).alias(f"u|{c}") for c, _ in checks])
+        unset = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`u|{c}`").alias("n_unset")) for c, _ in checks])
+        parts.append(wide.select(F.lit(t).alias("table_name"), F.col("__n").alias("n_rows"), F.inline(unset)))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    n_invalid = F.coalesce(F.col("n_invalid"), F.lit(0)).cast("long")
+    return out.join(invalid, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", "n_rows", (F.col("n_unset") - n_invalid).alias("n_missing"), n_invalid.alias("n_invalid")
+    )
+
+
 def _run_all(writes: list[Callable[[], None]], concurrency: int) -> None:
     """Run independent writes as concurrent Spark jobs and re-raise the first
     failure once all have ended.
@@ -266,6 +302,6 @@ def latest_landing(spark: SparkSession, out_root: str) -> str | None:
 
 def raw_extract_ingest(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Land every extract typed and cleaned, quarantine unreadable values, and
-    return the per-column report of missing and unreadable values."""
-    land_extracts(spark, data_dir, out_root)
-    return ingest_report(spark, data_dir)
+    return the per-column report of missing and unreadable values, counted
+    from the landed version so the raw text is parsed only while landing."""
+    return landed_report(spark, land_extracts(spark, data_dir, out_root))
