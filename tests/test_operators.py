@@ -16,6 +16,7 @@ from cohortkit.operators.asof import nearest_prior
 from cohortkit.operators.records import EXPAND_CHUNK, exclude_records, latest_with_ties, number_rows, repeat_rows, stack_by_name, top_one
 from cohortkit.operators.reshape import category_codes, pivot_wide, preferred_order
 from cohortkit.operators.stats import (
+    attach_quantiles,
     histogram_bins,
     interpolated_quantiles,
     min_all_or_null,
@@ -131,6 +132,14 @@ def test_summarise_across_matches_pandas(spark):
         assert got[f"{c}_max"] == pdf[c].max()
 
 
+def test_attach_quantiles_keeps_groups_without_values(spark):
+    rows = [("a", 1.0), ("a", 4.0), ("a", 2.0), ("empty", None), ("empty", None), (None, 5.0), (None, 7.0), ("nan", float("nan"))]
+    df = spark.createDataFrame(rows, "g string, x double")
+    summary = df.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
+    got = {r["g"]: (r["n"], r["median"], r["max"]) for r in attach_quantiles(summary, df, ["g"], "x", [0.5, 1.0], ["median", "max"]).collect()}
+    assert got == {"a": (3, 2.0, 4.0), "empty": (2, None, None), None: (2, 6.0, 7.0), "nan": (1, None, None)}
+
+
 def test_pairwise_correlation_with_pairwise_deletion(spark):
     rows = [(1.0, 2.0, 5.0), (2.0, 1.0, 5.0), (3.0, 5.0, 5.0), (None, 9.0, 5.0), (7.0, None, 5.0)]
     df = spark.createDataFrame(rows, "a double, b double, c double")
