@@ -104,7 +104,9 @@ def site_enrolment_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.col("P2Direct") == 1, 1)).alias("n_direct"),
         F.count("has_baseline").alias("n_baseline"),
     )
-    per_site = attach_quantiles(per_site, per_subject, ["site_code"], "delay", [0.5], ["median_delay"])
+    # The median needs only each subject's site and delay, not the visit join.
+    delays = subjects.select(site_of("SubjectID").alias("site_code"), days_between("P2InterventionDate", "P2RANDOMDATE").alias("delay"))
+    per_site = attach_quantiles(per_site, delays, ["site_code"], "delay", [0.5], ["median_delay"])
     # The site lookup is a fixed table of a dozen rows; it is broadcast once
     # its count confirms that.
     return broadcast_if_small(sites).join(per_site, "site_code", "left").select(
