@@ -140,6 +140,17 @@ def test_attach_quantiles_keeps_groups_without_values(spark):
     assert got == {"a": (3, 2.0, 4.0), "empty": (2, None, None), None: (2, 6.0, 7.0), "nan": (1, None, None)}
 
 
+def test_interpolated_quantiles_without_groups(spark):
+    rng = random.Random(3)
+    vals = [rng.uniform(0, 100) for _ in range(2000)] + [50.0] * 40
+    df = spark.createDataFrame([(v,) for v in vals] + [(None,)], "x double").repartition(4)
+    got = interpolated_quantiles(df, [], "x").collect()
+    assert len(got) == 1 and got[0]["n"] == len(vals)
+    names = ["q5", "q25", "median", "q75", "q95"]
+    expect = np.quantile(np.array(vals), [0.05, 0.25, 0.5, 0.75, 0.95], method="linear")
+    assert np.allclose([got[0][c] for c in names], expect, rtol=0, atol=1e-9)
+
+
 def test_pairwise_correlation_with_pairwise_deletion(spark):
     rows = [(1.0, 2.0, 5.0), (2.0, 1.0, 5.0), (3.0, 5.0, 5.0), (None, 9.0, 5.0), (7.0, None, 5.0)]
     df = spark.createDataFrame(rows, "a double, b double, c double")
