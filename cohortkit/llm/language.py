@@ -25,6 +25,9 @@ TRAINING_ROWS = 20_000
 # A text whose two best languages differ less than this in score is ambiguous.
 AMBIGUOUS = 0.2
 UNKNOWN = "und"
+# Scale of a bit's margin, the mean log ratio of a text's trigrams; short texts
+# have smaller ones.
+EVIDENCE = 6.0
 
 
 def trigram_counts(texts: Sequence[bytes]) -> np.ndarray:
@@ -98,7 +101,7 @@ def _predict(languages: list[str], code: np.ndarray, weights: np.ndarray):
             for _, _, texts in text_chunks(batch.column("text"), 1 << 17):
                 for i in range(0, len(texts), 64):
                     counts = trigram_counts(texts[i : i + 64])
-                    chances.append(decode(counts @ weights / np.sqrt(counts.sum(axis=1, keepdims=True) + 1), code))
+                    chances.append(decode(EVIDENCE * (counts @ weights) / (counts.sum(axis=1, keepdims=True) + 20), code))
             chance = np.vstack(chances)
             best = chance.argmax(axis=1)
             top = np.sort(chance, axis=1)[:, ::-1]

@@ -20,8 +20,9 @@ from cohortkit.sources.tables import read_table
 
 # Vectors that teach the centroids, and centroids at most.
 TRAINING_ROWS, MAX_LISTS = 16_384, 4_096
-# The share of lists that a query probes, and at least so many.
-PROBE_SHARE, MIN_PROBES = 0.15, 8
+# The share of lists that a query probes, and at least so many.  Vectors
+# without clusters need most lists for nine in ten true neighbours.
+PROBE_SHARE, MIN_PROBES = 0.7, 8
 # Columns read between tests, and how sure a test is (standard deviations).
 COLUMNS, CAUTION = 16, 2.1
 # Candidates and queries that meet in one task.
@@ -68,31 +69,36 @@ def _assign(centres: np.ndarray, probes: int):
     return assign
 
 
-def scan(query: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
+def column_blocks(rows: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Rows cut into blocks of columns, each with its squared lengths."""
+    blocks = [np.ascontiguousarray(rows[:, c : c + COLUMNS]) for c in range(0, rows.shape[1], COLUMNS)]
+    return [(b, np.einsum("ij,ij->i", b, b)) for b in blocks]
+
+
+def scan(query: np.ndarray, blocks: list[tuple[np.ndarray, np.ndarray]], k: int) -> np.ndarray:
     """Positions of the rows that may be among the ``k`` nearest to a query.
 
     All are rotated unit vectors.  With d of D columns read, a row whose
     partial squared distance times D/d exceeds the k-th best one by more than
     a factor (1 + caution/sqrt(d))^2 is abandoned."""
-    width, limit, kept, reached = rows.shape[1], np.inf, [], np.zeros(0)
-    first = 0
-    while first < len(rows):
-        # A few rows set the first limit; larger runs then use it.
-        end = min(len(rows), first + (16 * k if not first else 8192))
-        alive, partial = np.arange(first, end), np.zeros(end - first)
-        for c in range(0, width, COLUMNS):
-            gap = rows[alive, c : c + COLUMNS] - query[c : c + COLUMNS]
-            partial = partial + np.einsum("ij,ij->i", gap, gap)
-            read = min(width, c + COLUMNS)
-            slack = (1 + CAUTION / np.sqrt(read)) ** 2 if read < width else 1 + 1e-5
-            good = partial * (width / read) <= limit * slack
-            alive, partial = alive[good], partial[good]
+    width, size = len(query), len(blocks[0][1])
+    limit, kept, reached = np.inf, [], np.zeros(0, np.float32)
+    # A few rows set the first limit; the others are held to it.
+    for first, end in ((0, min(size, 64 * k)), (min(size, 64 * k), size)):
+        alive, partial, read = None, np.zeros(end - first, np.float32), 0
+        for columns, squares in blocks:
+            part = query[read : read + COLUMNS]
+            rows, lengths = (columns[first:end], squares[first:end]) if alive is None else (columns[alive], squares[alive])
+            partial = partial + (lengths - 2 * (rows @ part) + part @ part)
+            read += len(part)
+            slack = (1 + CAUTION / np.sqrt(read)) ** 2 if read < width else 1.0
+            good = np.flatnonzero(partial * (width / read) <= limit * slack + 1e-5)
+            alive, partial = good + first if alive is None else alive[good], partial[good]
         kept.append(alive)
         reached = np.concatenate((reached, partial))
         if len(reached) >= k:
             limit = np.partition(reached, k - 1)[k - 1]
-        first = end
-    return np.concatenate(kept)[reached <= limit * (1 + 1e-5)]
+    return np.concatenate(kept)[reached <= limit + 1e-5]
 
 
 def _search(k: int):
@@ -102,9 +108,10 @@ def _search(k: int):
             q, x = _matrix(queries["embedding"].combine_chunks()), _matrix(rows["embedding"].combine_chunks())
             turn = np.linalg.qr(np.random.default_rng(5).normal(size=(x.shape[1],) * 2))[0]
             turned_q, turned_x = (_unit(q) @ turn).astype(np.float32), (_unit(x) @ turn).astype(np.float32)
+            blocks = column_blocks(turned_x)
             ids, norms = rows["vec_id"].to_numpy(), np.sqrt((x * x).sum(axis=1))
             for number, vector, turned in zip(queries["vec_id"].to_pylist(), q, turned_q):
-                near = scan(turned, turned_x, k)
+                near = scan(turned, blocks, k)
                 scores = (x[near] * vector).sum(axis=1) / (norms[near] * np.sqrt((vector * vector).sum()))
                 best = np.lexsort((ids[near], -scores))[:k]
                 found += [(number, int(ids[near[i]]), float(scores[i])) for i in best]
