@@ -24,6 +24,9 @@ SKETCH_BITS = 256
 SKETCH_MARGIN = 0.2
 # In a band's bucket each document is first compared with so many successors.
 NEIGHBOURS = 3
+# Documents of a block, and shingles compared at once, when large buckets that
+# hold several components are compared in full.
+BLOCK_DOCS, COMPARED_SHINGLES = 512, 4096
 
 _FACTORS = np.random.default_rng(20).integers(0, 1 << 63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 _SALTS = np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
@@ -115,10 +118,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     Equal sets collapse to one representative first, so a group of copies of
     any size costs one row per copy.  Buckets then propose a few successors
     per member rather than all pairs.  Only buckets that still hold several
-    components afterwards, too large to have been compared in full, compare
-    their members across components, where the sketches decide before a row
-    is made.  So large groups of near copies give linear work, and no link
-    between components is skipped.
+    components afterwards, too large to have been compared in full, are
+    compared block by block inside tasks.  So large groups of near copies make
+    few rows, and no link between components is skipped.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
@@ -152,9 +154,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     crowded = placed.where(F.col("size") > NEIGHBOURS + 1).select("bucket", "doc_id")
     named = crowded.join(found.withColumnRenamed("a", "doc_id"), "doc_id", "left").select("bucket", "doc_id", F.coalesce("b", "doc_id").alias("part"))
     split = named.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("bucket")
-    open_rows = durable(named.join(split, "bucket", "left_semi").join(sketches, "doc_id"))
-    if not open_rows.isEmpty():
-        found = components(found.union(confirmed(_across(open_rows, percent))))
+    unsettled = durable(named.join(split, "bucket", "left_semi"))
+    if not unsettled.isEmpty():
+        found = components(found.union(_across(unsettled, texts, width, percent)))
 
     roots = copies.join(found.select(F.col("a").alias("rep"), F.col("b").alias("root")), "rep", "left").select("doc_id", F.coalesce("root", "rep").alias("component_id")).distinct()
     named = signed.select("doc_id", "n_shingles").join(roots, "doc_id", "left")
@@ -162,13 +164,68 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     return named.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
-def _across(rows: DataFrame, percent: int) -> DataFrame:
-    """Plausible pairs of one bucket whose members lie in different
-    components; the join condition holds the sketch test, so pairs that fail
-    it are never rows."""
-    x, y = rows.alias("x"), rows.alias("y")
-    on = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.part") != F.col("y.part")) & _alike("x.s", "y.s", percent)
-    return x.join(y, on).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+def _common_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two sets share, by products of 0/1 matrices over
+    the shingles that occur more than once."""
+    found, number = np.unique(np.concatenate(sets), return_inverse=True)
+    times = np.bincount(number, minlength=len(found))
+    column = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[number]
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int((times > 1).sum()), COMPARED_SHINGLES):
+        part = slice(*np.searchsorted(column, (first, first + COMPARED_SHINGLES)))
+        held = np.zeros((len(sets), COMPARED_SHINGLES), np.float32)
+        held[row[part], column[part] - first] = 1
+        common += held @ held.T
+    return common
+
+
+def _link_block(width: int, percent: int):
+    """Links between the components of one block pair, as few as join all that
+    belong together."""
+
+    def link(rows: pa.Table) -> pa.Table:
+        ids, parts = rows["doc_id"].to_pylist(), rows["part"].to_pylist()
+        texts = rows["text"].combine_chunks()
+        sets = [s for _, _, t in text_chunks(texts) for s in shingle_sets(t, width)]
+        common, sizes = _common_counts(sets), np.array([len(s) for s in sets])
+        similar = 100 * common >= percent * (sizes[:, None] + sizes[None] - common)
+        numbers = np.unique(parts, return_inverse=True)[1]
+        root = list(range(len(ids)))
+        links = []
+        for x, y in np.argwhere(np.triu(similar & (numbers[:, None] != numbers[None]))).tolist():
+            a, b = numbers[x], numbers[y]
+            while root[a] != a:
+                root[a] = a = root[root[a]]
+            while root[b] != b:
+                root[b] = b = root[root[b]]
+            if a != b:
+                root[a] = b
+                links.append((ids[x], ids[y]))
+        left, right = zip(*links) if links else ((), ())
+        return pa.table({"a": pa.array(left, pa.int64()), "b": pa.array(right, pa.int64())})
+
+    return link
+
+
+def _across(rows: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Confirmed links between the components (part) that share a bucket.
+
+    Documents connected through buckets are cut into blocks, and each two
+    blocks are compared in full inside one task, which returns no more links
+    than there are components."""
+    firsts = rows.groupBy("bucket").agg(F.min("doc_id").alias("b"))
+    crowds = components(rows.join(firsts, "bucket").select(F.col("doc_id").alias("a"), "b"))
+    members = rows.select("doc_id", "part").distinct().join(crowds.withColumnRenamed("a", "doc_id"), "doc_id", "left")
+    members = members.select("doc_id", "part", F.coalesce("b", "doc_id").alias("crowd"))
+    blocks = members.groupBy("crowd").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    dealt = members.join(blocks, "crowd").join(texts, "doc_id").withColumn("own", own)
+    paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    key = [F.col("crowd"), F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
+    return paired.select("doc_id", "part", "text", *key).groupBy("crowd", "low", "high").applyInArrow(_link_block(width, percent), "a long, b long")
 
 
 def document_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
