@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,8 @@ OPEN_SEQUENCES = 1024
 TASK_PIECES = 1_000_000
 # Distinct words whose tokens a task remembers.
 KNOWN_WORDS = 400_000
+# A character that is one token and hardly occurs in texts.
+MARK = "\x01"
 
 
 class WordTokens:
@@ -37,41 +41,54 @@ class WordTokens:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        (self.mark,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self._forget()
 
     def _forget(self) -> None:
         self.places: dict[str, int] = {}
-        self.ids = np.zeros(1 << 16, np.uint32)
-        self.bounds = [0]
+        self.ids = np.zeros(0, np.uint32)
+        self.bounds = np.zeros(1, np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            start, end = self.bounds[-1], self.bounds[-1] + len(found.ids)
-            if end > len(self.ids):
-                self.ids = np.concatenate((self.ids, np.zeros(max(len(self.ids), end), np.uint32)))
-            self.ids[start:end] = found.ids
-            self.places[word] = len(self.bounds) - 1
-            self.bounds.append(end)
+        """Tokenise many words as one text, a mark after each; the few that
+        hold the mark themselves go alone."""
+        plain = [w for w in words if MARK not in w]
+        odd = [w for w in words if MARK in w]
+        joined = [f" {MARK} ".join([*plain[i : i + 256], ""]) for i in range(0, len(plain), 256)]
+        found = self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in found), np.uint32)
+        marks = ids == self.mark
+        sizes = np.diff(np.flatnonzero(marks), prepend=-1) - 1
+        alone = [self.tokenizer.encode(w, add_special_tokens=False).ids for w in odd]
+        sizes = np.concatenate((sizes, np.array([len(x) for x in alone], np.int64)))
+        self.places.update(zip(plain + odd, range(len(self.places), len(self.places) + len(words))))
+        self.ids = np.concatenate((self.ids, ids[~marks], np.array([*chain.from_iterable(alone)], np.uint32)))
+        self.bounds = np.concatenate((self.bounds, self.bounds[-1] + np.cumsum(sizes)))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The IDs of each text."""
         if len(self.places) > KNOWN_WORDS:
             self._forget()
         runs = [t.replace("\n", " ").split(" ") for t in texts]
-        self._learn(list({w for words in runs for w in words}.difference(self.places)))
-        bounds, places = np.array(self.bounds), self.places
-        out = []
-        for words in runs:
-            at = np.fromiter(map(places.__getitem__, words), np.int64, len(words))
-            first, size = bounds[at], bounds[at + 1] - bounds[at]
-            shift = np.repeat(first - np.concatenate(([0], np.cumsum(size)[:-1])), size)
-            out.append(self.ids[shift + np.arange(len(shift))])
-        return out
+        self._learn(list(set(chain.from_iterable(runs)).difference(self.places)))
+        at = np.fromiter(map(self.places.__getitem__, chain.from_iterable(runs)), np.int64, sum(map(len, runs)))
+        first, size = self.bounds[at], self.bounds[at + 1] - self.bounds[at]
+        ends = np.concatenate(([0], np.cumsum(size)))
+        ids = self.ids[np.repeat(first - ends[:-1], size) + np.arange(ends[-1])]
+        return np.split(ids, ends[np.cumsum([len(words) for words in runs])[:-1]])
+
+
+@lru_cache(maxsize=1)
+def _word_tokens(path: str) -> WordTokens:
+    """One per Python worker, which keeps its words from task to task."""
+    # Spark runs a task per core, so the tokenizer starts no threads of its own.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordTokens(path)
 
 
 def _pieces(path: str, most: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(path)
+        tokens = _word_tokens(path)
         for batch in batches:
             docs = batch.column("doc_id")
             for lo, hi, texts in text_chunks(batch.column("text")):
