@@ -64,6 +64,13 @@ def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[in
         yield first, len(texts), texts[first:]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches small enough to become Python objects."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 @lru_cache(maxsize=1)
 def _powers(exponent: int) -> tuple[np.ndarray, np.ndarray]:
     n = 1 << exponent

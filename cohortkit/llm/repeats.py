@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.common import durable, rolling_hashes, text_chunks
+from cohortkit.llm.common import durable, rolling_hashes, small_batches, text_chunks
 from cohortkit.sources.tables import read_table
 
 # An anchor is this part of a window long.
@@ -69,14 +69,19 @@ def _contexts(window: int):
     size = window // ANCHOR_PART
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc, key, text, found in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text_key", "text", "found"))):
-                text, n = text.encode(), len(found)
-                after = [text[f["place"] : f["place"] + window] for f in found]
-                before = [text[max(0, f["place"] + size - window) : f["place"]][::-1] for f in found]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([f["anchor"] for f in found], pa.int64()), pa.array(after, pa.binary()), pa.array(before, pa.binary()), pa.array([doc] * n, pa.int64()), pa.array([key] * n, pa.int64()), pa.array([f["place"] for f in found], pa.int64())],
-                    ["anchor", "after", "before", "doc_id", "text_key", "place"])
+        for batch in small_batches(batches):
+            found = batch.column("found")
+            anchors = found.flatten()
+            row = pa.array(np.repeat(np.arange(len(found)), found.value_lengths().to_numpy(zero_copy_only=False)))
+            texts = batch.column("text").cast(pa.binary()).to_pylist()
+            places = anchors.field("place").to_pylist()
+            after, before = [], []
+            for i, place in zip(row.to_pylist(), places):
+                after.append(texts[i][place : place + window])
+                before.append(texts[i][max(0, place + size - window) : place][::-1])
+            yield pa.RecordBatch.from_arrays(
+                [anchors.field("anchor"), pa.array(after, pa.binary()), pa.array(before, pa.binary()), batch.column("doc_id").take(row), batch.column("text_key").take(row), anchors.field("place")],
+                ["anchor", "after", "before", "doc_id", "text_key", "place"])
 
     return cut
 
@@ -141,7 +146,7 @@ def _covered(window: int):
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group: list[tuple] = []
-        for batch in batches:
+        for batch in small_batches(batches, 2048):
             out: list[tuple] = []
             names = ("anchor", "after", "before", "doc_id", "text_key", "place")
             for anchor, after, before, *where in zip(*(batch.column(c).to_pylist() for c in names)):
@@ -200,7 +205,7 @@ def repeated_spans(docs: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts without the covered bytes, and what was removed."""
-    for batch in batches:
+    for batch in small_batches(batches):
         rows = []
         for text, spans, copied in zip(*(batch.column(c).to_pylist() for c in ("text", "spans", "copied"))):
             text = (text or "").encode()
