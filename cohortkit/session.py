@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job of this package relies on.  AQE re-plans joins at runtime
 # (broadcast when a side turns out small, split skewed partitions), which
@@ -66,6 +67,21 @@ def shared_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def lasting_dir(spark: SparkSession, purpose: str, data_dir: str) -> str:
+    """The folder that every run of one job over one data folder shares, in
+    any session, under the folder that ``spark.checkpoint.dir`` names."""
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir") or shared_root(spark)
+    key = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{configured.rstrip('/')}/cohortkit/{purpose}/{key}"
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, so that all its
+    readers see the same rows in the same partitions."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-before-used folder under the shared root for one run."""
     return f"{shared_root(spark)}/cohortkit/{purpose}/run-{uuid.uuid4().hex}"

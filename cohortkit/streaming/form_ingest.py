@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortkit.functions.text import blank_to_null, parse_text_date
-from cohortkit.session import new_run_dir
+from cohortkit.session import lasting_dir
 
 FORM_ENTRY_SCHEMA = (
     "SubjectID string, FormName string, StudyEvent string, _TDATE string, _TOTALOPIOIDCALC string, "
@@ -81,10 +81,15 @@ def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def form_entries_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the form-entry extract of ``data_dir`` into a fresh partitioned
-    table and return its committed rows."""
-    run = new_run_dir(spark, "form_entries_stream")
-    q = start_form_ingest(spark, data_dir, f"{run}/table", f"{run}/checkpoint", file_glob="form_entries*.parquet")
+    """Stream what is new of the form-entry extract of ``data_dir`` into its
+    partitioned table and return all committed rows.
+
+    The table and the progress belong to the data folder, so a later call, in
+    this session or another, takes only the files that have landed since."""
+    run = lasting_dir(spark, "form_entries_stream", data_dir)
+    # Braces make the path a pattern, which may name one file or a folder.
+    source = f"{data_dir.rstrip('/')}/{{form_entries.parquet}}"
+    q = start_form_ingest(spark, source, f"{run}/table", f"{run}/checkpoint")
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()

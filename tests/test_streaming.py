@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from cohortkit.streaming.form_ingest import read_ingested, start_form_ingest
+from cohortkit.streaming.form_ingest import form_entries_stream_ingest, read_ingested, start_form_ingest
 
 
 def _expected(spark, source):
@@ -51,3 +51,12 @@ def test_restart_resumes_exactly_once(spark, sf0001, tmp_path):
     a = got.select(*cols).groupBy(*cols).count()
     b = expect.select(*[_blank(c) if c != "_TDATE" else F.col(c) for c in cols]).groupBy(*cols).count()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_job_reads_every_part_file_once_across_calls(spark, sf0001, tmp_path):
+    forms = spark.read.parquet(os.path.join(sf0001, "form_entries.parquet"))
+    forms.repartition(3).write.parquet(str(tmp_path / "form_entries.parquet"))
+    assert form_entries_stream_ingest(spark, str(tmp_path)).count() == forms.count()
+    assert form_entries_stream_ingest(spark, str(tmp_path)).count() == forms.count()
+    forms.limit(10).write.mode("append").parquet(str(tmp_path / "form_entries.parquet"))
+    assert form_entries_stream_ingest(spark, str(tmp_path)).count() == forms.count() + 10
