@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortkit.session import settled
+
 
 def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
@@ -36,23 +38,23 @@ def exclude(df: DataFrame, others: DataFrame, key: str = "SubjectID", other_key:
     return df.join(right, df[key] == right["__k"], "left_anti")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows,
-    else unchanged, so joins with it shuffle (or AQE broadcasts it if its
-    measured size turns out small).
+def exclude_records(df: DataFrame, bad: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Remove known bad records listed by their key columns; a NULL in a key
+    matches a NULL."""
+    listed = bad.select(*[F.col(k).alias(f"__bad_{k}") for k in keys]).distinct()
+    same = [df[k].eqNullSafe(listed[f"__bad_{k}"]) for k in keys]
+    return df.join(listed, same, "left_anti")
 
-    The rows are counted first, stopping after ``max_rows + 1``, so a hint
-    never ships a table whose size was only assumed.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
 
+def join_left_many(one: DataFrame, many: DataFrame, key: str) -> DataFrame:
+    """Left join of one row per key with any number of rows per key.
 
-def exclude_records(df: DataFrame, bad: DataFrame, keys: Sequence[str], max_broadcast_rows: int = 100_000) -> DataFrame:
-    """Remove known bad records listed by their key columns.  A hand-curated
-    list is usually small and then broadcast; a long one is shuffle-joined."""
-    listed = broadcast_if_small(bad.select(*keys), max_broadcast_rows)
-    return df.join(listed, on=list(keys), how="left_anti")
+    Spark can't split a skewed right side of a left join.  So the matches come
+    from an inner join, whose sides it can split, and the rows without a match
+    from an anti join on distinct keys."""
+    matched = one.join(many, key)
+    lone = one.join(many.select(key).distinct(), key, "left_anti")
+    return matched.unionByName(lone, allowMissingColumns=True)
 
 
 def link_through(df: DataFrame, crosswalk: DataFrame, df_key: str, cw_key: str, carry: Sequence[str]) -> DataFrame:
@@ -115,11 +117,12 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "row_number"
     A window without a partition would move every row into a single task.
     Instead the rows are range-partitioned on ``order`` into slices, numbered
     within each slice, and shifted by the total size of the slices before
-    theirs.  The offsets table has one row per slice, so its size is bounded
+    theirs.  The slices are settled first: planned twice, they could be cut at
+    different sampled bounds.  The offsets table has one row per slice, so its size is bounded
     by the number of shuffle partitions and it is broadcast.
     """
     parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    sliced = df.repartitionByRange(parts, *order).withColumn("__slice", F.spark_partition_id())
+    sliced = settled(df.repartitionByRange(parts, *order).withColumn("__slice", F.spark_partition_id()))
     local = sliced.withColumn("__local", F.row_number().over(Window.partitionBy("__slice").orderBy(*order)))
     sizes = local.groupBy("__slice").agg(F.max("__local").alias("__size"))
     before = Window.orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)

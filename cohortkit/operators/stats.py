@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortkit.session import relax_constraint_inference
+from cohortkit.session import relax_constraint_inference, settled
 
 QUANTILE_LEVELS = (0.05, 0.25, 0.5, 0.75, 0.95)
 
@@ -94,7 +94,8 @@ def cumulative_counts(counts: DataFrame, group: Sequence[str], value: str, count
         "__slice", F.spark_partition_id()
     )
     within = Window.partitionBy("__slice", *group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sliced = sliced.withColumn("__local_end", F.sum(count).over(within))
+    # Settled, as a second plan could cut the slices at other sampled bounds.
+    sliced = settled(sliced.withColumn("__local_end", F.sum(count).over(within)))
     sizes = sliced.groupBy("__slice", *group).agg(F.max("__local_end").alias("__size"))
     earlier = Window.partitionBy(*group).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.text import is_blank, parse_int32, parse_number, site_of
-from cohortkit.operators.records import broadcast_if_small, latest_with_ties, restrict_to, stack_by_name
+from cohortkit.operators.records import join_left_many, latest_with_ties, restrict_to, stack_by_name
 from cohortkit.operators.stats import interpolated_quantiles
 from cohortkit.plans.common import (
     ONLINE_DIRECT,
@@ -78,7 +78,7 @@ def repeat_log_doses(spark: SparkSession, data_dir: str) -> DataFrame:
     per_subject = forms(spark, data_dir, "opioiduse").groupBy("SubjectID").agg(F.count(F.lit(1)).alias("n_log"))
     repeated = restrict_to(per_subject.where(F.col("n_log") > 1), randomised_ids(spark, data_dir))
     doses = dose_combined(spark, data_dir).select("SubjectID", DOSE, "Opioid")
-    return repeated.join(doses, "SubjectID", "left").select("SubjectID", "n_log", DOSE, "Opioid")
+    return join_left_many(repeated, doses, "SubjectID").select("SubjectID", "n_log", DOSE, "Opioid")
 
 
 def preintervention_use(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,9 +122,7 @@ def opioid_dose_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     # One pass gives the count (n), the median and the maximum (the 1.0 level).
     per_site = interpolated_quantiles(per_subject, ["site_code"], "dose", [0.5, 1.0], ["median_dose", "max_dose"])
     per_site = per_site.withColumnRenamed("n", "n_dosed")
-    # The site lookup is a fixed table of a dozen rows; it is broadcast once
-    # its count confirms that.
-    sites = broadcast_if_small(read_table(spark, data_dir, "sites").select("site_code"))
+    sites = read_table(spark, data_dir, "sites").select("site_code")
     return sites.join(per_site, "site_code", "left").select(
         "site_code",
         F.coalesce("n_dosed", F.lit(0)).alias("n_dosed"),

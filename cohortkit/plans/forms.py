@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.dates import days_between
 from cohortkit.functions.logic import case_recode
 from cohortkit.functions.text import nan_to_null, parse_int32, parse_text_date
-from cohortkit.operators.records import latest_with_ties, restrict_to, stack_by_name, top_one
+from cohortkit.operators.records import join_left_many, latest_with_ties, restrict_to, stack_by_name, top_one
 from cohortkit.operators.stats import attach_quantiles, min_all_or_null, sorted_distinct_list
 from cohortkit.plans.common import ONLINE_DIRECT, P1_PRE_INTERVENTION, cohort, randomised_ids
 from cohortkit.plans.doses import forms
@@ -41,7 +41,7 @@ def chronic_use_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     seq_rows = forms(spark, data_dir, "symptoms_problems").select(
         "SubjectID", F.col("_TDATE").alias("Date"), "_OPIOIDUSEYN"
     )
-    sequential = c.where(F.col("P2Direct") == 0).join(seq_rows, "SubjectID", "left").withColumn("route", F.lit("sequential"))
+    sequential = join_left_many(c.where(F.col("P2Direct") == 0), seq_rows, "SubjectID").withColumn("route", F.lit("sequential"))
     dir_rows = forms(spark, data_dir, "crncpain").where(F.col("StudyEvent") == ONLINE_DIRECT).select(
         "SubjectID", F.col("_TDATEP1BASELINE").alias("Date"), "_OPIOIDUSEYN"
     )

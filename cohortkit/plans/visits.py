@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.dates import days_between
 from cohortkit.functions.text import nan_to_null
 from cohortkit.operators.quality import presence_flags, window_flags
-from cohortkit.operators.records import exclude, latest_with_ties, top_one
+from cohortkit.operators.records import exclude, exclude_records, join_left_many, latest_with_ties, top_one
 from cohortkit.operators.reshape import category_codes, pivot_wide
 from cohortkit.operators.stats import histogram_bins, interpolated_quantiles, pairwise_correlation
 from cohortkit.plans.common import (
@@ -100,6 +100,14 @@ def visit_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_visit_matrix(visits(spark, data_dir), cohort(spark, data_dir))
 
 
+def visit_matrix_without_excluded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visit matrix after removing the visit records listed as bad, so
+    another row of the same subject and event takes a removed one's place."""
+    bad = read_table(spark, data_dir, "excluded_records")
+    kept = exclude_records(visits(spark, data_dir), bad, ["SubjectID", "StudyEvent", "PainImpactDate"])
+    return build_visit_matrix(kept, cohort(spark, data_dir))
+
+
 def build_visit_usability(matrix: DataFrame) -> DataFrame:
     """Per measure, whether each visit value is usable for each anchor.
 
@@ -141,7 +149,7 @@ def bmi_viability(spark: SparkSession, data_dir: str, low: int = 0, high: int =
         "SubjectID", F.col("PainImpactDate").alias("BMI_Date")
     )
     gap = days_between("P2RANDOMDATE", "BMI_Date")
-    return subjects.join(online, "SubjectID", "left").select(
+    return join_left_many(subjects, online, "SubjectID").select(
         "SubjectID",
         "P2RANDOMDATE",
         "BMI",
@@ -260,7 +268,7 @@ def score_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subjects_without_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     c = cohort(spark, data_dir).select("SubjectID", "Treated")
-    return exclude(c, visits(spark, data_dir).select("SubjectID"))
+    return exclude(c, visits(spark, data_dir).select("SubjectID").distinct())
 
 
 def duplicate_visit_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortkit.operators.asof import nearest_prior
-from cohortkit.operators.records import EXPAND_CHUNK, exclude_records, latest_with_ties, number_rows, repeat_rows, stack_by_name, top_one
+from cohortkit.operators.records import EXPAND_CHUNK, exclude_records, join_left_many, latest_with_ties, number_rows, repeat_rows, stack_by_name, top_one
 from cohortkit.operators.reshape import category_codes, pivot_wide, preferred_order
 from cohortkit.operators.stats import (
     attach_quantiles,
@@ -94,21 +94,37 @@ def test_category_codes_and_preferred_order(spark):
     assert pos == {"c": 1, "a": 2, "b": 3, "d": 4}
 
 
-def test_exclude_records_broadcasts_only_a_counted_short_list(spark):
+def test_exclude_records_matches_null_keys(spark):
     df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1), (None, 1), ("c", 3)], "k string, v int")
     bad = spark.createDataFrame([("a", 2), ("c", 3), (None, 1)], "k string, v int")
     def key(r):
         return (r[0] or "", r[1])
 
-    expect = sorted([("a", 1), ("b", 1), (None, 1)], key=key)
-
-    short = exclude_records(df, bad, ["k", "v"])
-    long = exclude_records(df, bad, ["k", "v"], max_broadcast_rows=2)
-    assert sorted(map(tuple, short.collect()), key=key) == expect
-    assert sorted(map(tuple, long.collect()), key=key) == expect
-    hint = "strategy=broadcast"
-    assert hint in short._jdf.queryExecution().optimizedPlan().toString()
-    assert hint not in long._jdf.queryExecution().optimizedPlan().toString()
+    kept = exclude_records(df, bad, ["k", "v"]).collect()
+    assert sorted(map(tuple, kept), key=key) == [("a", 1), ("b", 1)]
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_numbers_and_quantiles_are_exact_without_exchange_reuse(spark, reuse):
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        df = spark.range(300_000).select((F.col("id") * 7919 % 300_007).alias("v"), F.lit("wide").alias("extra"))
+        numbered = number_rows(df, [F.col("v")]).agg(F.count_distinct("row_number"), F.max("row_number")).first()
+        assert tuple(numbered) == (300_000, 300_000)
+        values = sorted(i * 7919 % 300_007 for i in range(300_000))
+        got = interpolated_quantiles(df, ["extra"], "v", [0.5], ["median"]).first()
+        assert got["median"] == (values[149_999] + values[150_000]) / 2
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+
+
+def test_left_join_with_many_rows_keeps_unmatched_once(spark):
+    one = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, x int")
+    many = spark.createDataFrame([("a", i) for i in range(50)] + [(None, 1)], "k string, y int")
+    rows = join_left_many(one, many, "k").collect()
+    assert len(rows) == 52
+    assert sorted((r.x, r.y) for r in rows if r.k != "a") == [(2, None), (3, None)]
 
 
 def test_repeat_rows_across_chunk_boundaries(spark):
