@@ -7,12 +7,13 @@ from datetime import datetime, timezone
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.text import blank_to_null_all, parse_number, parse_text_date
 from cohortkit.operators.records import exclude
-from cohortkit.session import shared_root
+from cohortkit.session import lasting_dir
 from cohortkit.sources.tables import read_table
 
 SCORECARD_TABLES = [
@@ -168,24 +169,32 @@ def quarantine_rows(df: DataFrame, table: str) -> DataFrame | None:
     )
     row = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))
     return (
-        df.select(F.explode(bad).alias("b"), row.alias("row_json"))
-        .where(F.col("b").isNotNull())
+        df.select(F.explode(F.array_compact(bad)).alias("b"), row.alias("row_json"))
         .select(F.lit(table).alias("table_name"), "b.column_name", "b.raw_value", "row_json")
     )
 
 
-def extract_report(df: DataFrame, table: str) -> DataFrame | None:
-    checks = checked_columns(df)
-    if not checks:
-        return None
-    aggs = [F.count(F.lit(1)).alias("__n")]
+def value_counts(checks: list[tuple[str, str]]) -> list[Column]:
+    """Aggregates: all rows (n), and each column's missing (m|column) and
+    unreadable (i|column) values."""
+    aggs = [F.count(F.lit(1)).alias("n")]
     for c, kind in checks:
         missing = F.col(c).isNull() | (F.col(c) == "")
         aggs.append(F.count(F.when(missing, 1)).alias(f"m|{c}"))
         aggs.append(F.count(F.when(~missing & _parse(c, kind).isNull(), 1)).alias(f"i|{c}"))
-    wide = df.agg(*aggs)
+    return aggs
+
+
+REPORT_SCHEMA = "table_name string, column_name string, n_rows long, n_missing long, n_invalid long"
+
+
+def extract_report(df: DataFrame, table: str) -> DataFrame | None:
+    checks = checked_columns(df)
+    if not checks:
+        return None
+    wide = df.agg(*value_counts(checks))
     long = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`m|{c}`").alias("n_missing"), F.col(f"`i|{c}`").alias("n_invalid")) for c, _ in checks])
-    return wide.select(F.lit(table).alias("table_name"), F.col("__n").alias("n_rows"), F.inline(long)).select(
+    return wide.select(F.lit(table).alias("table_name"), F.col("n").alias("n_rows"), F.inline(long)).select(
         "table_name", "column_name", "n_rows", "n_missing", "n_invalid"
     )
 
@@ -200,42 +209,6 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-QUARANTINE_SCHEMA = "column_name string, raw_value string, row_json string, table_name string"
-
-
-def landed_report(spark: SparkSession, version: str) -> DataFrame:
-    """The per-column report of missing and unreadable values, read from a
-    landed version instead of the raw text.
-
-    A landed value is NULL exactly when the raw text was missing or could
-    not be read, and every unreadable value has a quarantine row, so the
-    report needs only narrow counts over the typed columns and the
-    quarantine: no raw table is scanned or parsed again.
-    """
-    invalid = (
-        spark.read.schema(QUARANTINE_SCHEMA)
-        .parquet(f"{version}/_quarantine")
-        .groupBy("table_name", "column_name")
-        .agg(F.count(F.lit(1)).alias("n_invalid"))
-    )
-    parts = []
-    for t in INGEST_TABLES:
-        landed = spark.read.parquet(f"{version}/{t}")
-        checks = checked_columns(landed)
-        if not checks:
-            continue
-        wide = landed.agg(F.count(F.lit(1)).alias("__n"), *[F.count(F.when(F.col(c).isNull(), 1)).alias(f"u|{c}") for c, _ in checks])
-        unset = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`u|{c}`").alias("n_unset")) for c, _ in checks])
-        parts.append(wide.select(F.lit(t).alias("table_name"), F.col("__n").alias("n_rows"), F.inline(unset)))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    n_invalid = F.coalesce(F.col("n_invalid"), F.lit(0)).cast("long")
-    return out.join(invalid, ["table_name", "column_name"], "left").select(
-        "table_name", "column_name", "n_rows", (F.col("n_unset") - n_invalid).alias("n_missing"), n_invalid.alias("n_invalid")
-    )
-
-
 def _run_all(writes: list[Callable[[], None]], concurrency: int) -> None:
     """Run independent writes as concurrent Spark jobs and re-raise the first
     failure once all have ended.
@@ -262,14 +235,18 @@ def land_extracts(spark: SparkSession, data_dir: str, out_root: str | None = Non
     a failed or interrupted run leaves a version that readers skip.  Up to
     ``concurrency`` tables are written at once.  Returns the version folder.
     """
-    root = (out_root or f"{shared_root(spark)}/cohortkit/landing").rstrip("/")
+    root = (out_root or lasting_dir(spark, "landing", data_dir)).rstrip("/")
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     version = f"{root}/version={stamp}-{uuid.uuid4().hex[:8]}"
     writes: list[Callable[[], None]] = []
+    seen: list[tuple[str, list, Observation]] = []
     quarantine = []
     for t in INGEST_TABLES:
         df = read_table(spark, data_dir, t)
-        typed = typed_extract(df)
+        checks, counts = checked_columns(df), Observation()
+        if checks:
+            seen.append((t, checks, counts))
+        typed = typed_extract(df.observe(counts, *value_counts(checks)) if checks else df)
         writes.append(lambda typed=typed, t=t: typed.write.mode("errorifexists").parquet(f"{version}/{t}"))
         q = quarantine_rows(df, t)
         if q is not None:
@@ -279,6 +256,8 @@ def land_extracts(spark: SparkSession, data_dir: str, out_root: str | None = Non
         out = out.unionByName(q)
     writes.append(lambda: out.write.mode("errorifexists").partitionBy("table_name").parquet(f"{version}/_quarantine"))
     _run_all(writes, concurrency)
+    report = [(t, c, o.get["n"], o.get[f"m|{c}"], o.get[f"i|{c}"]) for t, checks, o in seen for c, _ in checks]
+    spark.createDataFrame(report, REPORT_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(f"{version}/_report")
     spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("errorifexists").text(f"{version}/_COMPLETE")
     return version
 
@@ -286,22 +265,17 @@ def land_extracts(spark: SparkSession, data_dir: str, out_root: str | None = Non
 def latest_landing(spark: SparkSession, out_root: str) -> str | None:
     """Newest complete version folder under ``out_root``, in the form
     :func:`land_extracts` returned it (version names sort by time)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(out_root)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
+    try:
+        marks = spark.read.text(f"{out_root.rstrip('/')}/version=*/_COMPLETE")
+        return marks.agg(F.max("value")).first()[0]
+    except AnalysisException:
         return None
-    done = [
-        s.getPath().getName()
-        for s in fs.listStatus(path)
-        if s.getPath().getName().startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_COMPLETE"))
-    ]
-    return f"{out_root.rstrip('/')}/{sorted(done)[-1]}" if done else None
 
 
 def raw_extract_ingest(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Land every extract typed and cleaned, quarantine unreadable values, and
     return the per-column report of missing and unreadable values, counted
-    from the landed version so the raw text is parsed only while landing."""
-    return landed_report(spark, land_extracts(spark, data_dir, out_root))
+    while the tables are written.
+
+    A run over the same folder, in any session, replaces what readers see."""
+    return spark.read.schema(REPORT_SCHEMA).parquet(f"{land_extracts(spark, data_dir, out_root)}/_report")

@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType
 
-from cohortkit.plans.audit import INGEST_TABLES, checked_columns, ingest_report, land_extracts, landed_report, latest_landing
+from cohortkit.plans.audit import INGEST_TABLES, checked_columns, ingest_report, land_extracts, latest_landing
 from cohortkit.sources.tables import read_table
 
 
@@ -20,8 +20,8 @@ def test_landed_tables_match_source_and_report(spark, sf0001):
     assert latest_landing(spark, root) == second
 
     report = {(r["table_name"], r["column_name"]): r for r in ingest_report(spark, sf0001).collect()}
-    # The report read from the landed version equals the one read from raw text.
-    from_landing = {(r["table_name"], r["column_name"]): r.asDict() for r in landed_report(spark, second).collect()}
+    # The report counted while landing equals the one read from raw text.
+    from_landing = {(r["table_name"], r["column_name"]): r.asDict() for r in spark.read.parquet(f"{second}/_report").collect()}
     assert from_landing == {k: r.asDict() for k, r in report.items()}
     quarantined = {
         (r["table_name"], r["column_name"]): r["n"]
