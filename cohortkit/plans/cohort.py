@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import days_between
 from cohortkit.functions.text import site_of
-from cohortkit.operators.records import broadcast_if_small
 from cohortkit.operators.stats import attach_quantiles, histogram_bins
 from cohortkit.plans.common import BASELINE, cohort
 from cohortkit.session import new_run_dir
@@ -107,9 +106,7 @@ def site_enrolment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     # The median needs only each subject's site and delay, not the visit join.
     delays = subjects.select(site_of("SubjectID").alias("site_code"), days_between("P2InterventionDate", "P2RANDOMDATE").alias("delay"))
     per_site = attach_quantiles(per_site, delays, ["site_code"], "delay", [0.5], ["median_delay"])
-    # The site lookup is a fixed table of a dozen rows; it is broadcast once
-    # its count confirms that.
-    return broadcast_if_small(sites).join(per_site, "site_code", "left").select(
+    return sites.join(per_site, "site_code", "left").select(
         "site_code",
         "site_name",
         F.coalesce("n_subjects", F.lit(0)).alias("n_subjects"),
@@ -143,4 +140,5 @@ def final_status_export(spark: SparkSession, data_dir: str, out_dir: str | None
         "_DCINSURANCEDETAILS",
     )
     target = out_dir or new_run_dir(spark, "final_status_export")
-    return write_csv_checked(spark, rows, target)
+    # These texts are never NULL, so an NA among them is a stored one.
+    return write_csv_checked(spark, rows, target, null_text="\0")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import days_between
-from cohortkit.sources.tables import read_table
+from cohortkit.sources.tables import read_table, table_path
 
 # Study-event labels, compared as exact text.
 ONLINE_DIRECT = "P2 Online Direct Recruit Assessments"
@@ -25,7 +25,7 @@ ONLINE_BPI = "P2 BPI Online Assessment (ALL)"
 
 COHORT_COLUMNS = ["SubjectID", "SiteIDchar", "P2RANDOMDATE", "P2InterventionDate", "P2Direct"]
 
-_PERSISTED: dict[tuple[str, str], DataFrame] = {}
+_PERSISTED: dict[tuple[str, str], tuple[set[str], DataFrame]] = {}
 
 
 def build_cohort(subjects: DataFrame) -> DataFrame:
@@ -45,14 +45,19 @@ def cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     The cohort is one narrow row per subject; keeping it in memory (spilling
     to disk when needed) saves rescanning the roster for every job.  A lost
     block is rebuilt from lineage, so no job depends on an executor staying
-    alive.
+    alive.  When the roster's files have changed, it is built anew.
     """
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
-    cached = _PERSISTED.get(key)
+    subjects = read_table(spark, data_dir, "subjects")
+    files = set(subjects.inputFiles())
+    known, cached = _PERSISTED.get(key, (None, None))
     if cached is not None and cached.sparkSession is spark:
-        return cached
+        if known == files:
+            return cached
+        cached.unpersist()
+        spark.catalog.refreshByPath(table_path(data_dir, "subjects"))
     df = build_cohort(read_table(spark, data_dir, "subjects")).persist(StorageLevel.MEMORY_AND_DISK)
-    _PERSISTED[key] = df
+    _PERSISTED[key] = (files, df)
     return df
 
 

@@ -84,6 +84,11 @@ def _long_features(feats: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
+def _every(spark: SparkSession, names: list[str]) -> DataFrame:
+    """One row per name, so that a column without any row is reported too."""
+    return spark.range(1).select(F.explode(F.array(*[F.lit(n) for n in names])).alias("variable"))
+
+
 def _round2(c):
     return round_half_even(c, 2)
 
@@ -99,6 +104,7 @@ def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     quantiles = interpolated_quantiles(long, ["variable"], "value")
     agg = moments.join(quantiles, "variable", "left")
+    agg = _every(spark, FEATURE_COLUMNS).join(agg, "variable", "left")
     return agg.select(
         "variable",
         *[_round2(F.col(c)).alias(c) for c in ["min", "q5", "q25", "median", "q75", "q95", "max", "mean", "sd"]],
@@ -136,9 +142,9 @@ def numeric_profile_approx(spark: SparkSession, data_dir: str, accuracy: int = 1
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("sd"),
     )
-    return agg.select(
+    return _every(spark, VISIT_SCORES).join(agg, "variable", "left").select(
         "variable",
-        "n",
+        F.coalesce("n", F.lit(0)).alias("n"),
         "min",
         F.col("q")[0].alias("q5"),
         F.col("q")[1].alias("q25"),
@@ -198,7 +204,7 @@ def presence_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return long.select(
         "column_name",
         F.col("n_present").cast("long").alias("n_present"),
-        (F.col("n_present") / F.col("__rows")).alias("share_present"),
+        F.try_divide("n_present", "__rows").alias("share_present"),
     )
 
 

@@ -6,7 +6,8 @@ zip code '02134' into 2134).  Missing values are written as ``NA``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _COMMON = {
@@ -20,12 +21,13 @@ _COMMON = {
 }
 
 
-def read_csv_text(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read headed CSV with a declared schema (no inference); 'NA' is NULL.
+def read_csv_text(spark: SparkSession, path: str, schema: StructType | str, null_text: str = "NA") -> DataFrame:
+    """Read headed CSV with a declared schema (no inference); ``null_text`` is
+    NULL, and so is any text that its column's type can't hold.
 
     Quoted fields may span lines, so files are read whole, one task each.
     """
-    return spark.read.options(**_COMMON).option("multiLine", "true").schema(schema).csv(path)
+    return spark.read.options(**_COMMON | {"nullValue": null_text}).option("multiLine", "true").schema(schema).csv(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -34,12 +36,16 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(**_COMMON).mode("errorifexists").csv(path)
 
 
-def write_csv_checked(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+def write_csv_checked(spark: SparkSession, df: DataFrame, path: str, null_text: str = "NA") -> DataFrame:
     """Write ``df`` as CSV, read it back with the same schema and check that
-    the row count survived the round trip; returns the rows as read back."""
-    write_csv(df, path)
-    back = read_csv_text(spark, path, df.schema)
-    n_back, n_source = back.count(), df.count()
+    the row count survived the round trip; returns the rows as read back.
+
+    The source rows are counted while they are written.  Where texts are never
+    NULL, a ``null_text`` that none has keeps a stored 'NA' as text."""
+    written = Observation()
+    write_csv(df.observe(written, F.count(F.lit(1)).alias("n")), path)
+    back = read_csv_text(spark, path, df.schema, null_text)
+    n_back, n_source = back.count(), written.get["n"]
     if n_back != n_source:
         raise IOError(f"CSV round trip of {path} read {n_back} rows, expected {n_source}")
     return back
