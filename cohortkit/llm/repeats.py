@@ -193,7 +193,8 @@ def repeated_spans(docs: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
 
     schema = "doc_id long, text_key long, place long, anchor long"
     anchors = long_enough.select("doc_id", "text_key", "text").mapInArrow(_anchors(window), schema)
-    anchors = durable(anchors.join(reps, ["doc_id", "text_key"], "left_semi"))
+    # Read twice below, from one exchange; a written copy would take more disk.
+    anchors = anchors.join(reps, ["doc_id", "text_key"], "left_semi")
     twice = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
     found = anchors.join(twice, "anchor", "left_semi").groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("place", "anchor")).alias("found"))
     contexts = long_enough.select("doc_id", "text_key", "text").join(found, ["doc_id", "text_key"]).mapInArrow(
