@@ -30,7 +30,7 @@ OPEN_SEQUENCES = 1024
 # Pieces packed by one task, about.
 TASK_PIECES = 1_000_000
 # Distinct words whose tokens a task remembers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_500_000
 # A character that is one token and hardly occurs in texts.
 MARK = "\x01"
 
