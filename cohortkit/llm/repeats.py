@@ -209,7 +209,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         rows = []
         for text, spans, copied in zip(*(batch.column(c).to_pylist() for c in ("text", "spans", "copied"))):
-            text = (text or "").encode()
+            missing, text = text is None, (text or "").encode()
             merged = [[0, len(text)]] if copied else []
             for s in sorted((s["first"], s["end"]) for s in spans or [] if not copied):
                 if merged and s[0] <= merged[-1][1]:
@@ -218,44 +218,48 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     merged.append(list(s))
             edges = [0, *(e for m in merged for e in m), len(text)]
             left = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
-            rows.append((len(text), len(text) - len(left), len(merged), hashlib.sha256(left).hexdigest(), left.decode("utf-8", "ignore")))
+            rows.append((len(text), len(text) - len(left), len(merged), hashlib.sha256(left).hexdigest(), None if missing else left.decode("utf-8", "ignore")))
         n, gone, runs, sha, left = zip(*rows) if rows else [()] * 5
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in (n, gone, runs)), pa.array(sha, pa.string()), pa.array(left, pa.string())],
-            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
+            [batch.column("doc_id"), batch.column("others"), *(pa.array(c, pa.int64()) for c in (n, gone, runs)), pa.array(sha, pa.string()), pa.array(left, pa.string())],
+            ["doc_id", "others", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
 
 
 def remove_repeats(docs: DataFrame, window: int) -> DataFrame:
     """Each document without the bytes that any string of ``window`` bytes
     covers which also starts elsewhere, in this or another document.
 
-    Returns doc_id, n_bytes, n_removed, n_spans (removed runs), kept_sha256 of
-    the remaining bytes and kept_text, in which a character cut in half is
-    left out.  NULL and short texts lose nothing.  An empty table gives an
-    empty result.
+    Returns doc_id, others (a struct of all columns but the text), n_bytes,
+    n_removed, n_spans (removed runs), kept_sha256 of the remaining bytes and
+    kept_text, in which a character cut in half is left out.  NULL and short
+    texts lose nothing.  An empty table gives an empty result.
     """
-    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    keyed = keyed.withColumn("text_key", F.xxhash64("text")).withColumn("n_bytes", F.octet_length("text"))
+    others = F.struct(*(docs[c] for c in docs.columns if c != "text"))
+    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", others.alias("others"))
+    keyed = keyed.withColumn("text_key", F.xxhash64("text")).withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)))
     spans, copied = repeated_spans(keyed, window)
     key = ["doc_id", "text_key"]
     cut = spans.groupBy(*key).agg(F.collect_list(F.struct("first", "end")).alias("spans")).withColumn("copied", F.lit(False))
     whole = copied.withColumn("spans", F.lit(None).cast("array<struct<first:bigint,end:bigint>>")).withColumn("copied", F.lit(True))
     found = cut.join(copied, key, "left_anti").unionByName(whole)
-    joined = keyed.join(found, key, "left").select("doc_id", "text", "spans", F.coalesce("copied", F.lit(False)).alias("copied"))
-    return joined.mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
+    joined = keyed.join(found, key, "left").select("doc_id", "others", "text", "spans", F.coalesce("copied", F.lit(False)).alias("copied"))
+    schema = joined.select("doc_id", "others").schema
+    for name, kind in {"n_bytes": "long", "n_removed": "long", "n_spans": "long", "kept_sha256": "string", "kept_text": "string"}.items():
+        schema = schema.add(name, kind)
+    return joined.mapInArrow(_remove, schema)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What all documents lose to repeats of 400 bytes."""
-    return remove_repeats(read_table(spark, data_dir, "documents"), 400).drop("kept_text")
+    return remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), 400).drop("others", "kept_text")
 
 
 def cut_repeats(docs: DataFrame, window: int) -> DataFrame:
     """``docs`` with repeated passages cut from their texts, n_chars adjusted.
 
     Rows whose text loses nothing stay as they are; so do rows with a NULL ID."""
-    changed = remove_repeats(docs.where("doc_id is not null"), window).where("n_removed > 0")
-    changed = changed.select(F.col("doc_id").alias("__id"), F.col("kept_text").alias("__kept")).dropDuplicates(["__id"])
-    joined = docs.join(changed, docs["doc_id"] == F.col("__id"), "left")
-    new = {"text": F.coalesce("__kept", "text"), "n_chars": F.when(F.col("__kept").isNull(), F.col("n_chars")).otherwise(F.length("__kept")).cast(dict(docs.dtypes).get("n_chars", "long"))}
-    return joined.select(*(new[c].alias(c) if c in new else docs[c] for c in docs.columns))
+    cut = remove_repeats(docs.where("doc_id is not null"), window)
+    kept = {c: F.col("others").getField(c) for c in docs.columns if c != "text"} | {"text": F.col("kept_text")}
+    if "n_chars" in kept:
+        kept["n_chars"] = F.when(F.col("n_removed") > 0, F.length("kept_text").cast(docs.schema["n_chars"].dataType)).otherwise(kept["n_chars"])
+    return cut.select(*(kept[c].alias(c) for c in docs.columns)).unionByName(docs.where("doc_id is null"))
