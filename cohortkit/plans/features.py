@@ -3,7 +3,7 @@ and numeric profile, and roster-level summaries."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import age_years
@@ -239,3 +239,33 @@ def score_change_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
         F.stddev_samp(d).alias("sd_change"),
         F.count(F.when(improved, 1)).alias("improved"),
     )
+
+
+def baseline_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baseline characteristics of direct and sequential recruits side by side.
+
+    Measures have one row each; codes have one per level, whose mean is the
+    share of subjects with that code.  std_diff is the difference of the means
+    over the pooled standard deviation."""
+    routes = {"direct": F.col("P2Direct") == 1, "sequential": F.col("P2Direct") == 0}
+    subjects = read_table(spark, data_dir, "subjects").where(F.col("P2Direct").isin(0, 1))
+    measures = ["BMI", "Age", *[c for c in SCORE_COLUMNS if not c.startswith("P2W12")]]
+    sex = case_recode([(F.col("Sex") == text, code) for text, code in SEX_CODES])
+    rows = subjects.withColumns({"Age": age_years("DOB", "P2RANDOMDATE", 1), "Sex": sex})
+
+    long = rows.unpivot(["P2Direct"], measures, "variable", "value").withColumn("value", nan_to_null("value"))
+    stats = {"n": F.count, "mean": F.avg, "sd": F.stddev_samp}
+    summary = long.groupBy("variable").agg(*[fn(F.when(is_route, F.col("value"))).alias(f"{s}_{r}") for r, is_route in routes.items() for s, fn in stats.items()])
+    summary = _every(spark, measures).join(summary, "variable", "left").fillna(0, [f"n_{r}" for r in routes]).withColumn("level", F.lit(None).cast("double"))
+
+    codes = rows.unpivot(["P2Direct"], ["Sex", "Ethnic", "Race"], "variable", "level").withColumn("level", nan_to_null("level")).where("level is not null")
+    levels = codes.groupBy("variable", "level").agg(*[F.count_if(is_route).alias(r) for r, is_route in routes.items()])
+    levels = levels.withColumns({f"n_{r}": F.sum(r).over(Window.partitionBy("variable")) for r in routes})
+    for r in routes:
+        n, k = F.col(f"n_{r}"), F.col(r)
+        levels = levels.withColumns({f"mean_{r}": F.try_divide(k, n), f"sd_{r}": F.sqrt(F.try_divide(k * (n - k), n * (n - 1)))})
+
+    both = summary.unionByName(levels.drop(*routes))
+    pooled = F.sqrt((F.col("sd_direct") ** 2 + F.col("sd_sequential") ** 2) / 2)
+    diff = F.try_divide(F.col("mean_direct") - F.col("mean_sequential"), pooled)
+    return both.select("variable", "level", *[f"{s}_{r}" for r in routes for s in stats], diff.alias("std_diff"))

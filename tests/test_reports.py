@@ -69,3 +69,14 @@ def test_every_subject_is_reported_once(spark, sf001):
     evidence = reports.opioid_evidence(spark, sf001).toPandas()
     assert sorted(evidence["SubjectID"]) == ids
     assert (evidence["contradicted"] == ((evidence["chronic_code"] == 0) & (evidence["n_sources"] > 0))).all()
+
+
+def test_baseline_table_matches_pandas(spark, sf001):
+    got = features.baseline_table(spark, sf001).toPandas()
+    assert not got.duplicated(["variable", "level"]).any() and got["level"].isna().sum() == 17
+    table = pd.read_parquet(f"{sf001}/subjects.parquet")
+    for row in got[got["variable"].isin(["BMI", "P2CDRISCScore", "Race"])].itertuples():
+        x = table[row.variable] if pd.isna(row.level) else (table[row.variable] == row.level).astype(float).where(table[row.variable].notna())
+        a, b = x[table["P2Direct"] == 1].dropna(), x[table["P2Direct"] == 0].dropna()
+        want = [len(a), a.mean(), a.std(), len(b), b.mean(), b.std(), (a.mean() - b.mean()) / np.sqrt((a.var() + b.var()) / 2)]
+        assert np.allclose(np.array(row[3:], float), want, equal_nan=True), row
