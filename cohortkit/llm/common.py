@@ -8,13 +8,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.session import shared_root
 
 # Text bytes handled at once inside a task; one longer text is handled alone.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -52,16 +53,15 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, max_rows: int)
 
 def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int, list[bytes]]]:
     """Cut a text column into runs (first row, end row, UTF-8 texts) of about
-    ``limit`` bytes, NULL as an empty text."""
-    texts = [t or b"" for t in column.cast(pa.large_binary()).to_pylist()]
-    first = size = 0
-    for i, text in enumerate(texts):
-        size += len(text)
-        if size >= limit:
-            yield first, i + 1, texts[first : i + 1]
-            first, size = i + 1, 0
-    if first < len(texts):
-        yield first, len(texts), texts[first:]
+    ``limit`` bytes, NULL as an empty text.  Only one run at a time becomes
+    Python objects."""
+    column = column.cast(pa.large_binary())
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))
+    first = before = 0
+    while first < len(column):
+        end = min(int(np.searchsorted(ends, before + limit)) + 1, len(column))
+        yield first, end, [t or b"" for t in column.slice(first, end - first).to_pylist()]
+        first, before = end, ends[end - 1]
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cohortkit.llm.common import durable, text_chunks
+from cohortkit.llm.common import durable, range_hashes, text_chunks
 from cohortkit.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -29,15 +29,19 @@ SEPARATOR = 0
 OPEN_SEQUENCES = 1024
 # Pieces packed by one task, about.
 TASK_PIECES = 1_000_000
-# Distinct words whose tokens a task remembers.
-KNOWN_WORDS = 1_500_000
+# Distinct words whose tokens a Python worker remembers.
+KNOWN_WORDS = 1_000_000
 # A character that is one token and hardly occurs in texts.
 MARK = "\x01"
 
 
 class WordTokens:
     """Token IDs of texts by a tokenizer that treats each run of characters
-    between blanks alone, so each distinct run is tokenised once."""
+    between blanks alone, so each distinct run is tokenised once.
+
+    Runs are remembered by 64-bit hashes in flat arrays, about 50 bytes each;
+    two of a million runs have equal hashes with a chance of 1 in 30 million.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
@@ -45,37 +49,59 @@ class WordTokens:
         self._forget()
 
     def _forget(self) -> None:
-        self.places: dict[str, int] = {}
+        # Sorted hashes, and the number under which each one's IDs are kept.
+        self.hashes = np.zeros(0, np.uint64)
+        self.numbers = np.zeros(0, np.int32)
         self.ids = np.zeros(0, np.uint32)
         self.bounds = np.zeros(1, np.int64)
 
-    def _learn(self, words: list[str]) -> None:
-        """Tokenise many words as one text, a mark after each; the few that
-        hold the mark themselves go alone."""
+    def _learn(self, words: list[str]) -> np.ndarray:
+        """The numbers of new words.  Many are tokenised as one text, a mark
+        after each; the few that hold the mark themselves go alone."""
+        marked = np.array([MARK in w for w in words])
         plain = [w for w in words if MARK not in w]
-        odd = [w for w in words if MARK in w]
         joined = [f" {MARK} ".join([*plain[i : i + 256], ""]) for i in range(0, len(plain), 256)]
         found = self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(e.ids for e in found), np.uint32)
         marks = ids == self.mark
         sizes = np.diff(np.flatnonzero(marks), prepend=-1) - 1
-        alone = [self.tokenizer.encode(w, add_special_tokens=False).ids for w in odd]
+        alone = [self.tokenizer.encode(w, add_special_tokens=False).ids for w in words if MARK in w]
         sizes = np.concatenate((sizes, np.array([len(x) for x in alone], np.int64)))
-        self.places.update(zip(plain + odd, range(len(self.places), len(self.places) + len(words))))
+        numbers = np.empty(len(words), np.int32)
+        numbers[np.argsort(marked, kind="stable")] = np.arange(len(self.bounds) - 1, len(self.bounds) - 1 + len(words))
         self.ids = np.concatenate((self.ids, ids[~marks], np.array([*chain.from_iterable(alone)], np.uint32)))
         self.bounds = np.concatenate((self.bounds, self.bounds[-1] + np.cumsum(sizes)))
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The IDs of each text."""
-        if len(self.places) > KNOWN_WORDS:
+        return numbers
+
+    def _places(self, text: bytes, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Where each of the sorted distinct ``hashes`` is remembered; new ones
+        are learned from the words text[start:end]."""
+        place = np.searchsorted(self.hashes, hashes)
+        new = np.ones(len(hashes), bool)
+        inside = place < len(self.hashes)
+        new[inside] = self.hashes[place[inside]] != hashes[inside]
+        if new.any():
+            numbers = self._learn([text[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist())])
+            self.hashes = np.insert(self.hashes, place[new], hashes[new])
+            self.numbers = np.insert(self.numbers, place[new], numbers)
+        return place + np.cumsum(new) - new
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The IDs of each UTF-8 text."""
+        if len(self.hashes) > KNOWN_WORDS:
             self._forget()
-        runs = [t.replace("\n", " ").split(" ") for t in texts]
-        self._learn(list(set(chain.from_iterable(runs)).difference(self.places)))
-        at = np.fromiter(map(self.places.__getitem__, chain.from_iterable(runs)), np.int64, sum(map(len, runs)))
-        first, size = self.bounds[at], self.bounds[at + 1] - self.bounds[at]
-        ends = np.concatenate(([0], np.cumsum(size)))
-        ids = self.ids[np.repeat(first - ends[:-1], size) + np.arange(ends[-1])]
-        return np.split(ids, ends[np.cumsum([len(words) for words in runs])[:-1]])
+        text = b"\n".join([*texts, b""])
+        buf = np.frombuffer(text, np.uint8)
+        edges = np.flatnonzero(np.diff((buf == ord(" ")) | (buf == ord("\n")), prepend=True))
+        starts, ends = edges[::2], edges[1::2]
+        hashes, sample, at = np.unique(range_hashes(buf, starts, ends), return_index=True, return_inverse=True)
+        place = self._places(text, hashes, starts[sample], ends[sample])
+        number = self.numbers[place][at]
+        first, size = self.bounds[number], self.bounds[number + 1] - self.bounds[number]
+        through = np.concatenate(([0], np.cumsum(size)))
+        ids = self.ids[np.repeat(first - through[:-1], size) + np.arange(through[-1])]
+        later = np.cumsum([len(t) + 1 for t in texts])[:-1]
+        return np.split(ids, through[np.searchsorted(starts, later)])
 
 
 @lru_cache(maxsize=1)
@@ -93,7 +119,7 @@ def _pieces(path: str, most: int):
             docs = batch.column("doc_id")
             for lo, hi, texts in text_chunks(batch.column("text")):
                 rows = []
-                for i, ids in enumerate(tokens.encode([t.decode("utf-8", "replace") for t in texts])):
+                for i, ids in enumerate(tokens.encode(texts)):
                     ids = np.append(ids, np.uint32(SEPARATOR)).astype("<u4")
                     rows += [(i, p, s, len(part := ids[s : s + most]), zlib.crc32(part.tobytes())) for p, s in enumerate(range(0, len(ids), most))]
                 at, piece, start, length, crc = (np.array(c, np.int64) for c in zip(*rows))

@@ -9,9 +9,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from cohortkit.llm import packing
+from cohortkit.llm.common import text_chunks
 from cohortkit.llm.components import components
 from cohortkit.llm.decontamination import contaminated
 from cohortkit.llm.language import codewords, identify_languages
@@ -208,3 +211,20 @@ def test_empty_tables(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     results = [near_duplicates(none), remove_repeats(none, 100), shard_evenly(none, 3), pack_documents(none, tokenizer_path()), toxicity(none, labels), text_quality(none, labels), identify_languages(none), filter_urls(spark.createDataFrame([], "page_id long, url string")), nearest_neighbours(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)), contaminated(none, spark.createDataFrame([], "item_id long, text string"))]
     assert [r.count() for r in results] == [0] * 10
+
+
+def test_words_keep_their_tokens_between_calls(monkeypatch):
+    """Tokens are right for new, remembered and forgotten words alike."""
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 6)
+    words = WordTokens(tokenizer_path())
+    for texts in (["one two  two", "", "\n"], ["two\nthree \x01 é\x01 one", " "], ["four five six seven"], ["seven one\ttwo", "one"]):
+        for text, ids in zip(texts, words.encode([t.encode() for t in texts]), strict=True):
+            assert ids.tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_text_chunks_cover_every_row():
+    texts = ["a" * 5, None, "", "b" * 30, "c", "d" * 9, None]
+    chunks = list(text_chunks(pa.array(texts), 10))
+    assert [t.decode() for _, _, part in chunks for t in part] == [t or "" for t in texts]
+    assert [(a, b) for a, b, _ in chunks] == [(0, 4), (4, 6), (6, 7)]
+    assert list(text_chunks(pa.array([], pa.string()))) == []
