@@ -233,8 +233,21 @@ def document_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, data_dir, "documents"), width=4)
 
 
+def _distinct_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row for each ID and text.  Without repeated rows,
+    which hashes tell, nothing is moved or written."""
+    keyed = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    repeated = durable(keyed.where("doc_id is not null").groupBy("__row").count().where("count > 1").select("__row"))
+    if repeated.isEmpty():
+        return docs
+    ones = keyed.join(repeated, "__row", "left_semi").dropDuplicates(["doc_id", "text"])
+    return durable(keyed.join(repeated, "__row", "left_anti").unionByName(ones).drop("__row"))
+
+
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the one
-    with the smallest ID.  Rows with a NULL ID stay."""
+    with the smallest ID.  Of rows with the same ID and text one stays.  Rows
+    with a NULL ID stay."""
+    docs = _distinct_rows(docs)
     dropped = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("__dropped"))
     return docs.join(dropped, docs["doc_id"] == F.col("__dropped"), "left_anti")

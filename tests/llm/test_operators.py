@@ -18,13 +18,13 @@ from cohortkit.llm.common import text_chunks
 from cohortkit.llm.components import components
 from cohortkit.llm.decontamination import contaminated
 from cohortkit.llm.language import codewords, identify_languages
-from cohortkit.llm.near_duplicates import near_duplicates
+from cohortkit.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from cohortkit.llm.neighbours import nearest_neighbours
 from cohortkit.llm.packing import WordTokens, best_fit, pack_documents, tokenizer_path
 from cohortkit.llm.quality import text_quality
 from cohortkit.llm.repeats import cut_repeats, remove_repeats
 from cohortkit.llm.sharding import shard_evenly
-from cohortkit.llm.toxicity import automaton, fold, toxicity, weigh
+from cohortkit.llm.toxicity import automaton, drop_toxic, fold, toxicity, weigh
 from cohortkit.llm.urls import filter_urls
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -78,6 +78,17 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
 
+def test_a_repeated_row_keeps_its_text_once(spark, tmp_path):
+    texts = [prose(i, 80) for i in range(40)]
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    docs = docs.union(docs.where("doc_id < 3")).union(docs.where("doc_id = 1"))
+    for number, stage in enumerate([lambda d: drop_toxic(d, labels), drop_near_duplicates, lambda d: cut_repeats(d, 240)]):
+        stage(docs).write.parquet(f"{tmp_path}/{number}")
+        docs = spark.read.parquet(f"{tmp_path}/{number}")
+    assert sorted((r.doc_id, r.text) for r in docs.collect()) == list(enumerate(texts))
+
+
 @pytest.mark.parametrize("window", [40, 400])
 def test_repeats_match_brute_force(spark, window):
     shared = prose(2, 90)
