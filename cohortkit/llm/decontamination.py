@@ -1,9 +1,10 @@
 """Benchmark passages inside documents, found with DataFrame operations only.
 
-A document's windows are as long as the benchmark item they may hold.  Their
-SimHash fingerprints meet the items' in a multi-index: cut into one block more
-than the radius, two fingerprints within it must agree in a block.  Candidates
-are then compared exactly by their weighted five-word shingles.
+A document's windows are as long as the benchmark item they may hold, and line
+up with a five-word shingle of one.  Their SimHash fingerprints meet the items'
+in a multi-index: cut into one block more than the radius, two fingerprints
+within it must agree in a block.  Candidates are then compared exactly by their
+weighted shingles.
 """
 
 from __future__ import annotations
@@ -15,9 +16,13 @@ from cohortkit.llm.common import durable
 from cohortkit.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-# Fingerprints of similar windows differ in at most so many of 64 bits, so
-# one of 16 blocks of 4 bits must agree.
+# Fingerprints this near, in bits of 64, make a candidate; one of 16 blocks of 4
+# bits must then agree.
 RADIUS = 15
+# Independent fingerprints of each text, of which one must be near.  At
+# similarity 0.8 a bit differs with probability 0.15, so about one pair in 40 is
+# too far apart in one fingerprint, and one in two million in all four.
+FINGERPRINTS = 4
 # Shingles of benchmark items held by each task at once; a longer benchmark is
 # worked through in several passes.
 PASS_SHINGLES = 500_000
@@ -40,21 +45,34 @@ def _shingles(words: Column) -> Column:
     return F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), every)).otherwise(F.array().cast("array<bigint>"))
 
 
-def _simhash(words: Column) -> Column:
-    """64 bits: for each one, whether most words' hashes have it."""
+def _numbered(shingles: Column) -> Column:
+    """Hashes of each shingle with the number of its occurrence.  They are
+    distinct, and two texts share as large a part of them as of their weighted
+    shingles, so one that occurs often can't outvote the others."""
+    return _bound(F.array_sort(shingles), lambda s: F.transform(s, lambda h, i: F.xxhash64(h, i - F.array_position(s, h))))
+
+
+def _simhashes(shingles: Column) -> Column:
+    """Fingerprints of 64 bits: for each one, whether most hashes have it."""
+    half, one = F.lit((1 << 32) - 1), F.lit(1).cast("long")
+    any_of = lambda bits: F.aggregate(bits, F.lit(0).cast("long"), lambda all_bits, bit: all_bits.bitwiseOR(bit))
 
     def vote(hashes: Column) -> Column:
-        ones = lambda b: F.aggregate(hashes, F.lit(0), lambda n, h: n + F.call_function("getbit", h, b))
-        bits = F.transform(F.sequence(F.lit(0), F.lit(63)), lambda b: F.when(ones(b) * 2 > F.size(hashes), 1).otherwise(0).cast("long"))
-        return F.aggregate(bits, F.lit(0).cast("long"), lambda all_bits, bit: F.shiftleft(all_bits, 1).bitwiseOR(bit))
+        # Each sum counts two bits, 32 places apart.
+        counts = lambda b: F.aggregate(hashes, F.lit(0).cast("long"), lambda n, h: n + F.call_function("shiftrightunsigned", h, b).bitwiseAND(F.lit(1 << 32 | 1)))
+        most = lambda n, b: F.when(n * 2 > F.size(hashes), F.call_function("shiftleft", one, b)).otherwise(0)
+        return any_of(F.transform(F.sequence(F.lit(0), F.lit(31)), lambda b: _bound(counts(b), lambda n: most(n.bitwiseAND(half), b).bitwiseOR(most(F.shiftrightunsigned(n, 32), b + 32)))))
 
-    return _bound(F.transform(words, lambda w: F.xxhash64(w)), vote)
+    return _bound(_numbered(shingles), lambda known: F.array(*(_bound(F.transform(known, lambda h: F.xxhash64(h, F.lit(i))), vote) for i in range(FINGERPRINTS))))
 
 
-def _blocks(fingerprint: str) -> Column:
-    """The numbered blocks of a fingerprint, one of which must agree."""
+def _blocks(prints: str) -> Column:
+    """(fingerprint, block) for the numbered blocks of all fingerprints; near
+    ones agree in a block."""
     width = 64 // (RADIUS + 1)
-    return F.explode(F.array(*(F.shiftrightunsigned(fingerprint, i * width).bitwiseAND(F.lit((1 << width) - 1)) + (i << width) for i in range(RADIUS + 1))))
+    block = lambda p, i, j: F.shiftrightunsigned(p, j * width).bitwiseAND(F.lit((1 << width) - 1)) + ((i * (RADIUS + 1) + j) << width)
+    each = [(F.col(prints)[i], i, j) for i in range(FINGERPRINTS) for j in range(RADIUS + 1)]
+    return F.inline(F.array(*(F.struct(p.alias("print"), block(p, i, j).alias("block")) for p, i, j in each)))
 
 
 def _similarity(a: str, b: str) -> Column:
@@ -75,8 +93,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8)
     texts and rows without an ID match nothing.
     """
     worded = benchmark.where("item_id is not null").select("item_id", _words("text").alias("words"))
-    items = durable(worded.select(
-        "item_id", F.size("words").alias("length"), _bound(F.col("words"), _shingles).alias("shingles"), _simhash(F.col("words")).alias("print")).where(F.size("shingles") > 0))
+    items = worded.select("item_id", F.size("words").alias("length"), _bound(F.col("words"), _shingles).alias("shingles")).where(F.size("shingles") > 0)
+    items = durable(items.withColumn("prints", _simhashes(F.col("shingles"))))
     known = items.select("length", F.posexplode("shingles").alias("offset", "shingle")).distinct()
     known = durable(known.groupBy("shingle").agg(F.collect_set(F.struct("offset", "length")).alias("places")))
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
@@ -93,13 +111,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8)
 
     cut = lambda words: F.transform("windows", lambda w: F.struct(w.start.alias("start"), w.length.alias("length"), F.slice(words, w.start + 1, w.length).alias("words")))
     windows = texts.join(starts, "doc_id").select("doc_id", F.explode(_bound(_words("text"), cut)).alias("w")).select("doc_id", "w.*")
-    windows = durable(windows.select("doc_id", "start", "length", _bound(F.col("words"), _shingles).alias("window"), _simhash(F.col("words")).alias("mark")))
+    windows = windows.select("doc_id", "start", "length", _bound(F.col("words"), _shingles).alias("window"))
+    windows = durable(windows.withColumn("marks", _simhashes(F.col("window"))))
 
-    left = windows.select("doc_id", "start", "length", "mark", _blocks("mark").alias("block"))
-    right = items.select("item_id", "length", "print", _blocks("print").alias("block"))
+    left = windows.select("doc_id", "start", "length", _blocks("marks").alias("mark", "block"))
+    right = items.select("item_id", "length", _blocks("prints").alias("print", "block"))
     near = left.join(right, ["length", "block"]).where(F.bit_count(F.col("mark").bitwiseXOR(F.col("print"))) <= RADIUS)
     near = near.select("doc_id", "start", "length", "item_id").distinct()
-    compared = near.join(windows.drop("mark").distinct(), ["doc_id", "start", "length"]).join(items.select("item_id", "shingles").distinct(), "item_id")
+    compared = near.join(windows.drop("marks").distinct(), ["doc_id", "start", "length"]).join(items.select("item_id", "shingles").distinct(), "item_id")
     scored = compared.select("doc_id", "item_id", "start", _similarity("window", "shingles").alias("similarity")).where(F.col("similarity") >= similarity)
     best = scored.groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", -F.col("start"))).alias("best"))
     return best.select("doc_id", "item_id", (-F.col("best.col2")).alias("start"), "best.similarity")

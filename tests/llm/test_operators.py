@@ -217,6 +217,15 @@ def test_leaks_are_found_wherever_they_start(spark):
     assert {(r.doc_id, r.item_id) for r in got} == {(8, 0), (9, 5), (11, 7)}
 
 
+def test_no_leak_of_the_least_similarity_is_missed(spark):
+    """The last words of each item are replaced, by others or by one word."""
+    items = [prose(i, 150) for i in range(400)]
+    texts = [" ".join(t.split()[:-16] + (prose(1000 + i, 16).split() if i % 4 else ["same"] * 16)) for i, t in enumerate(items)]
+    got = contaminated(documents(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert all(0.8 <= r.similarity < 0.81 for r in got)
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(i, i) for i in range(400)]
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
