@@ -29,6 +29,12 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
 
 
+def row_key() -> Column:
+    """The document's ID as a number; without one, a number of 2 ** 62 or more
+    made from its text, so that decisions can be joined back to the row."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62)))
+
+
 def durable(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder, so later steps neither
     recompute it nor depend on an executor staying alive."""

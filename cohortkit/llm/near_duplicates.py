@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortkit.llm.common import durable, shingle_sets, text_chunks
+from cohortkit.llm.common import durable, row_key, shingle_sets, text_chunks
 from cohortkit.llm.components import components
 from cohortkit.sources.tables import read_table
 
@@ -235,9 +235,10 @@ def document_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _distinct_rows(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each ID and text.  Without repeated rows,
-    which hashes tell, nothing is moved or written."""
+    which hashes tell, nothing is moved or written.  Rows with neither an ID
+    nor words all stay: nothing says that they are the same document."""
     keyed = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
-    repeated = durable(keyed.where("doc_id is not null").groupBy("__row").count().where("count > 1").select("__row"))
+    repeated = durable(keyed.where(r"doc_id is not null or text rlike '\\S'").groupBy("__row").count().where("count > 1").select("__row"))
     if repeated.isEmpty():
         return docs
     ones = keyed.join(repeated, "__row", "left_semi").dropDuplicates(["doc_id", "text"])
@@ -247,7 +248,7 @@ def _distinct_rows(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the one
     with the smallest ID.  Of rows with the same ID and text one stays.  Rows
-    with a NULL ID stay."""
-    docs = _distinct_rows(docs)
-    dropped = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("__dropped"))
-    return docs.join(dropped, docs["doc_id"] == F.col("__dropped"), "left_anti")
+    with a NULL ID are compared like any other and come after those with one."""
+    docs = _distinct_rows(docs).withColumn("__key", row_key())
+    dropped = near_duplicates(docs.select(F.col("__key").alias("doc_id"), "text")).where("not kept").select(F.col("doc_id").alias("__dropped"))
+    return docs.join(dropped, docs["__key"] == F.col("__dropped"), "left_anti").drop("__key")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.common import durable, rolling_hashes, small_batches, text_chunks
+from cohortkit.llm.common import durable, rolling_hashes, row_key, small_batches, text_chunks
 from cohortkit.sources.tables import read_table
 
 # An anchor is this part of a window long.
@@ -257,9 +257,9 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def cut_repeats(docs: DataFrame, window: int) -> DataFrame:
     """``docs`` with repeated passages cut from their texts, n_chars adjusted.
 
-    Rows whose text loses nothing stay as they are; so do rows with a NULL ID."""
-    cut = remove_repeats(docs.where("doc_id is not null"), window)
-    kept = {c: F.col("others").getField(c) for c in docs.columns if c != "text"} | {"text": F.col("kept_text")}
+    Rows whose text loses nothing stay as they are."""
+    cut = remove_repeats(docs.withColumn("__id", F.col("doc_id")).withColumn("doc_id", row_key()), window)
+    kept = {c: F.col("others").getField(c) for c in docs.columns if c != "text"} | {"text": F.col("kept_text"), "doc_id": F.col("others.__id")}
     if "n_chars" in kept:
         kept["n_chars"] = F.when(F.col("n_removed") > 0, F.length("kept_text").cast(docs.schema["n_chars"].dataType)).otherwise(kept["n_chars"])
-    return cut.select(*(kept[c].alias(c) for c in docs.columns)).unionByName(docs.where("doc_id is null"))
+    return cut.select(*(kept[c].alias(c) for c in docs.columns))

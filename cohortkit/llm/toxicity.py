@@ -141,6 +141,14 @@ def _cut(weights: np.ndarray, labels: np.ndarray) -> float:
     return float(w[best - 1] + w[best]) / 2
 
 
+def _learn(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], float]:
+    """Terms with their weights, and the weight that parts the classes."""
+    rows = training_rows(docs, labels, "toxic", TRAINING_ROWS)
+    terms = learn_lexicon(rows)
+    known = rows.mapInArrow(_weights(terms, "label"), "label int, weight double").toPandas()
+    return terms, _cut(known["weight"].to_numpy(), known["label"].to_numpy()) if len(known) else 0.25
+
+
 def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, held_out, score (0 to 1) and predicted (1 from 0.5 up).
 
@@ -148,10 +156,7 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     outside the held-out fifth.  NULL, empty and wordless texts score 0.
     Without usable labels the base terms and a fixed cut serve.
     """
-    rows = training_rows(docs, labels, "toxic", TRAINING_ROWS)
-    terms = learn_lexicon(rows)
-    known = rows.mapInArrow(_weights(terms, "label"), "label int, weight double").toPandas()
-    cut = _cut(known["weight"].to_numpy(), known["label"].to_numpy()) if len(known) else 0.25
+    terms, cut = _learn(docs, labels)
     weighed = docs.select("doc_id", "text").mapInArrow(_weights(terms, "doc_id"), "doc_id long, weight double")
     score = F.col("weight") / (F.col("weight") + F.lit(cut))
     return weighed.select("doc_id", held_out().alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
@@ -163,7 +168,14 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents predicted toxic.  Rows with a NULL ID
-    stay, as no score can be told to be theirs."""
-    toxic = toxicity(docs, labels).where("predicted = 1").select(F.col("doc_id").alias("__toxic"))
-    return docs.join(toxic, docs["doc_id"] == F.col("__toxic"), "left_anti")
+    """``docs`` without the documents predicted toxic, each row judged by its
+    own text."""
+    terms, cut = _learn(docs, labels)
+
+    def spare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = automaton(terms)
+        for batch in batches:
+            weights = np.array([weigh(fold(t.decode("utf-8", "replace")), found) for _, _, texts in text_chunks(batch.column("text")) for t in texts], float)
+            yield batch.filter(pa.array(weights / (weights + cut) < 0.5))
+
+    return docs.mapInArrow(spare, docs.schema)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortkit.llm import packing
 from cohortkit.llm.common import text_chunks
 from cohortkit.llm.components import components
-from cohortkit.llm.decontamination import contaminated
+from cohortkit.llm.decontamination import contaminated, drop_contaminated
 from cohortkit.llm.language import codewords, identify_languages
 from cohortkit.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from cohortkit.llm.neighbours import nearest_neighbours
@@ -89,6 +89,17 @@ def test_a_repeated_row_keeps_its_text_once(spark, tmp_path):
     assert sorted((r.doc_id, r.text) for r in docs.collect()) == list(enumerate(texts))
 
 
+def test_documents_without_an_id_are_judged_like_others(spark):
+    good, bad, item, shared = prose(1, 80), prose(2, 20) + " idiot moron" * 5, prose(3, 40), prose(4, 60)
+    rows = lambda *texts: spark.createDataFrame([(i, t, "en", "made up", len(t or "")) for i, t in texts], DOCS)
+    left = lambda docs: sorted(((r.doc_id, r.text) for r in docs.collect()), key=str)
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    assert left(drop_toxic(rows((None, good), (None, bad), (None, None)), labels)) == sorted([(None, good), (None, None)], key=str)
+    assert left(drop_near_duplicates(rows((7, good), (None, good + " more"), (None, item), (None, item), (None, None), (None, None)))) == sorted([(7, good), (None, item), (None, None), (None, None)], key=str)
+    assert left(drop_contaminated(rows((None, shared + " " + item), (None, good), (None, None)), spark.createDataFrame([(1, item)], "item_id long, text string"))) == sorted([(None, good), (None, None)], key=str)
+    assert left(cut_repeats(rows((None, shared + "!a"), (None, shared + "?b"), (5, good), (None, None)), 240)) == sorted([(None, "!a"), (None, "?b"), (5, good), (None, None)], key=str)
+
+
 @pytest.mark.parametrize("window", [40, 400])
 def test_repeats_match_brute_force(spark, window):
     shared = prose(2, 90)
