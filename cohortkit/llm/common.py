@@ -113,12 +113,17 @@ def rolling_hashes(buf: np.ndarray, size: int) -> np.ndarray:
     return mix((total[size:] - total[:-size]) * down[: len(buf) - size + 1])
 
 
+def word_places(buf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of all words of a text that ends with white space."""
+    edges = np.flatnonzero(np.diff(_SPACE[buf], prepend=True))
+    return edges[::2], edges[1::2]
+
+
 def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, A-Z lower-cased and cut at ASCII white space, and
     the bounds of each text's words: text i has words bounds[i]:bounds[i+1]."""
     buf = np.frombuffer(b"\n".join(texts).lower() + b"\n", np.uint8)
-    edges = np.flatnonzero(np.diff(_SPACE[buf], prepend=True))
-    starts, ends = edges[::2], edges[1::2]
+    starts, ends = word_places(buf)
     firsts = np.cumsum([0, *(len(t) + 1 for t in texts)])
     return range_hashes(buf, starts, ends), np.searchsorted(starts, firsts)
 

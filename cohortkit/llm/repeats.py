@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.common import durable, rolling_hashes, row_key, small_batches, text_chunks
+from cohortkit.llm.common import durable, range_hashes, rolling_hashes, row_key, small_batches, text_chunks, word_places
 from cohortkit.sources.tables import read_table
 
 # An anchor is this part of a window long.
@@ -204,6 +204,34 @@ def repeated_spans(docs: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
     return durable(spans), copied
 
 
+def _short_runs(window: int, words: int):
+    """All runs of so many words that take less than a window of bytes."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, hi, texts in text_chunks(batch.column("text")):
+                buf = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
+                starts, ends = word_places(buf)
+                first, end = starts[: max(0, len(starts) - words + 1)], ends[words - 1 :]
+                begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
+                row = np.searchsorted(begins, first, "right") - 1
+                short = (end - first < window) & (end <= begins[row + 1])
+                row, first, end = row[short], first[short], end[short]
+                keys = [batch.column(c).slice(lo, hi - lo).take(pa.array(row)) for c in ("doc_id", "text_key")]
+                places = [pa.array(x.astype(np.int64)) for x in (first - begins[row], end - begins[row])]
+                yield pa.RecordBatch.from_arrays([*keys, *places, pa.array(range_hashes(buf, first, end).view(np.int64))], ["doc_id", "text_key", "first", "end", "repeat_id"])
+
+    return find
+
+
+def repeated_short_runs(docs: DataFrame, window: int, words: int) -> DataFrame:
+    """Spans, as in :func:`repeated_spans`, of the runs of ``words`` words that
+    occur more than once and are too short for the window."""
+    runs = durable(docs.select("doc_id", "text_key", "text").mapInArrow(_short_runs(window, words), "doc_id long, text_key long, first long, end long, repeat_id long"))
+    twice = runs.groupBy("repeat_id").count().where("count > 1").select("repeat_id")
+    return runs.join(twice, "repeat_id", "left_semi").select(runs.columns)
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts without the covered bytes, and what was removed."""
     for batch in small_batches(batches):
@@ -225,9 +253,10 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "others", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
 
 
-def remove_repeats(docs: DataFrame, window: int) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int, words: int | None = None) -> DataFrame:
     """Each document without the bytes that any string of ``window`` bytes
-    covers which also starts elsewhere, in this or another document.
+    covers which also starts elsewhere, in this or another document.  With
+    ``words``, a run of so many words counts too, however few bytes it takes.
 
     Returns doc_id, others (a struct of all columns but the text), n_bytes,
     n_removed, n_spans (removed runs), kept_sha256 of the remaining bytes and
@@ -238,6 +267,8 @@ def remove_repeats(docs: DataFrame, window: int) -> DataFrame:
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", others.alias("others"))
     keyed = keyed.withColumn("text_key", F.xxhash64("text")).withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)))
     spans, copied = repeated_spans(keyed, window)
+    if words:
+        spans = spans.unionByName(repeated_short_runs(keyed, window, words))
     key = ["doc_id", "text_key"]
     cut = spans.groupBy(*key).agg(F.collect_list(F.struct("first", "end")).alias("spans")).withColumn("copied", F.lit(False))
     whole = copied.withColumn("spans", F.lit(None).cast("array<struct<first:bigint,end:bigint>>")).withColumn("copied", F.lit(True))
@@ -254,11 +285,12 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), 400).drop("others", "kept_text")
 
 
-def cut_repeats(docs: DataFrame, window: int) -> DataFrame:
-    """``docs`` with repeated passages cut from their texts, n_chars adjusted.
+def cut_repeats(docs: DataFrame, window: int, words: int | None = None) -> DataFrame:
+    """``docs`` with repeated passages, of ``window`` bytes or ``words`` words,
+    cut from their texts, n_chars adjusted.
 
     Rows whose text loses nothing stay as they are."""
-    cut = remove_repeats(docs.withColumn("__id", F.col("doc_id")).withColumn("doc_id", row_key()), window)
+    cut = remove_repeats(docs.withColumn("__id", F.col("doc_id")).withColumn("doc_id", row_key()), window, words)
     kept = {c: F.col("others").getField(c) for c in docs.columns if c != "text"} | {"text": F.col("kept_text"), "doc_id": F.col("others.__id")}
     if "n_chars" in kept:
         kept["n_chars"] = F.when(F.col("n_removed") > 0, F.length("kept_text").cast(docs.schema["n_chars"].dataType)).otherwise(kept["n_chars"])

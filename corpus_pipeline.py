@@ -17,8 +17,9 @@ from cohortkit.llm.toxicity import drop_toxic
 from cohortkit.session import new_run_dir
 from cohortkit.sources.tables import read_table
 
-# Bytes of a passage worth removing when it repeats: about fifty short words.
-REPEAT_BYTES = 240
+# A passage is worth removing when it repeats from so many bytes on, or with
+# more than fifty words, which can be shorter.
+REPEAT_BYTES, REPEAT_WORDS = 240, 51
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,7 +31,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return cut_repeats(docs, REPEAT_BYTES)
+    return cut_repeats(docs, REPEAT_BYTES, REPEAT_WORDS)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -126,6 +126,15 @@ def test_cut_repeats_keeps_other_columns(spark):
     assert cut_repeats(docs, 200).columns == docs.columns
 
 
+def test_repeats_of_many_short_words_are_cut(spark):
+    r = random.Random(1)
+    short = lambda n: " ".join(r.choice("abcdefgh") + r.choice("ijklmnop") for _ in range(n))
+    passage, fifty = short(51), short(50)
+    docs = documents(spark, ["head " + passage + " one", "é two " + passage, "three " + fifty + " x", "four " + fifty + " y", passage[:-3], None])
+    rows = {r.doc_id: r.text for r in cut_repeats(docs, 240, 51).collect()}
+    assert rows == {0: "head  one", 1: "é two ", 2: "three " + fifty + " x", 3: "four " + fifty + " y", 4: passage[:-3], 5: None}
+
+
 def test_shards_are_even_and_gapless(spark):
     texts = [*ODD, *(prose(i, 5 + i % 90) for i in range(600)), *["the same long copy " * 9] * 300]
     rows = shard_evenly(documents(spark, texts), 6).collect()
