@@ -20,7 +20,8 @@ from cohortkit.sources.tables import read_table
 
 # Trigrams are hashed to so many features.
 FEATURES = 1 << 14
-# The documents that teach the classifiers, about.
+# The documents of each language that teach the classifiers, about; all of them
+# when fewer, so that no rare language is left out.
 TRAINING_ROWS = 20_000
 # A text whose two best languages differ less than this in score is ambiguous.
 AMBIGUOUS = 0.2
@@ -70,8 +71,8 @@ def train(docs: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
     What reaches the driver is one count per language and feature.
     """
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out())
-    share = min(1.0, TRAINING_ROWS / max(1, usable.count()))
-    rows = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1).select("lang", "text")
+    shares = usable.groupBy("lang").agg((F.lit(TRAINING_ROWS) / F.count("*")).alias("share"))
+    rows = usable.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.col("share") * (1 << 20)).select("lang", "text")
     counted = rows.mapInArrow(_sum_by_language, "lang string, feature int, n double").groupBy("lang", "feature").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(counted["lang"].unique())
     rates = np.zeros((len(languages), FEATURES))

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cohortkit.llm import packing
+from cohortkit.llm import language, packing
 from cohortkit.llm.common import text_chunks
 from cohortkit.llm.components import components
 from cohortkit.llm.decontamination import contaminated, drop_contaminated
@@ -204,6 +204,13 @@ def test_languages_by_codewords(spark):
     assert min((a != b).sum() for i, a in enumerate(code) for b in code[:i]) >= 7
 
 
+def test_rare_languages_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(language, "TRAINING_ROWS", 20)
+    rows = [(i, prose(i, 9), "common" if i < 400 else f"rare{i}") for i in range(420)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language.train(docs)[0] == sorted({lang for i, _, lang in rows if zlib.crc32(str(i).encode()) % 5})
+
+
 def test_neighbours_are_exact_on_few_lists(spark):
     x = np.random.default_rng(1).normal(size=(300, 24)).astype(np.float32)
     x[10:40] = x[10]
