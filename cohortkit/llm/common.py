@@ -3,7 +3,7 @@ durable intermediate tables and vectorised word hashes."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -17,6 +17,8 @@ from cohortkit.session import shared_root
 # Text bytes handled at once inside a task; one longer text is handled alone.
 CHUNK_BYTES = 1 << 18
 
+# White space between words: ASCII only.
+SPACES = " \t\n\x0b\f\r"
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BASE = 0x9E3779B97F4A7C15
@@ -35,6 +37,16 @@ def row_key() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62)))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often it is used."""
+    return F.transform(F.array(value), body)[0]
+
+
+def word_list(text: Column) -> Column:
+    """The words of a text, cut at ASCII white space."""
+    return F.filter(F.split(text, f"[{SPACES}]+"), lambda w: w != "")
+
+
 def durable(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder, so later steps neither
     recompute it nor depend on an executor staying alive."""
