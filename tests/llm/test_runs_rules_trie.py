@@ -150,7 +150,8 @@ def test_conversation_tree_matches_brute_force(spark, partitions):
         depths = {e.conv_id: (e.node_conv_id, e.depth) for e in ends.collect()}
         least = {}
         for c in sorted(talks):
-            least.setdefault(talks[c], c)
+            for d in range(len(talks[c]) + 1):
+                least.setdefault(talks[c][:d], c)
         assert depths == {c: (least[t], len(t)) for c, t in talks.items()}
         assert end_digests(ends).count() == len(set(talks.values()))
     finally:
