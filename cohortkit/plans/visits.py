@@ -250,19 +250,20 @@ def score_quantiles_by_event(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assessment-event pain scores of cohort subjects with gaps and a missing flag."""
+    """Assessment-event pain scores of cohort subjects with gaps and a missing
+    flag.  The listing's mBPI is the pain intensity score of the visit."""
     c = cohort(spark, data_dir).select("SubjectID", "P2RANDOMDATE", "P2InterventionDate")
     v = visits(spark, data_dir).where(F.col("StudyEvent").isin(ASSESSMENT_EVENTS)).select(
-        "SubjectID", "StudyEvent", "PainImpactDate", "mBPI"
+        "SubjectID", "StudyEvent", "PainImpactDate", "BPIintensScore"
     )
     return v.join(c, "SubjectID", "inner").select(
         "SubjectID",
         "StudyEvent",
         "PainImpactDate",
-        nan_to_null(F.col("mBPI")).alias("mBPI"),
+        nan_to_null(F.col("BPIintensScore")).alias("mBPI"),
         days_between("P2RANDOMDATE", "PainImpactDate").alias("gap_rand"),
         days_between("P2InterventionDate", "PainImpactDate").alias("gap_inter"),
-        (~scored()).alias("is_missing"),
+        (~scored("BPIintensScore")).alias("is_missing"),
     )
 
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from cohortkit.plans import audit, cohort, doses, features, forms, pain_inventory, postcodes, screening, visits
+from cohortkit.plans import audit, cohort, doses, features, forms, identity, outcomes, pain_inventory, postcodes, screening, visits
 from cohortkit.streaming import form_ingest
 
-MODULES = [cohort, features, visits, doses, forms, screening, pain_inventory, postcodes, audit, form_ingest]
+MODULES = [cohort, features, visits, doses, forms, screening, identity, outcomes, pain_inventory, postcodes, audit, form_ingest]
 SQL_DIR = Path(cohort.__file__).parent
 
 
