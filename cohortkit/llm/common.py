@@ -34,7 +34,25 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def row_key() -> Column:
     """The document's ID as a number; without one, a number of 2 ** 62 or more
     made from its text, so that decisions can be joined back to the row."""
-    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62)))
+    return F.coalesce(F.col("doc_id").cast("long"), _made_key())
+
+
+def _made_key() -> Column:
+    return F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+
+
+def with_row_keys(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a key that differs between different texts.
+
+    It is :func:`row_key`, but for IDs that several rows have: these rows get
+    keys made from the ID and the text, so that one text's fate isn't shared
+    by another that only has the same ID."""
+    ids = docs.groupBy(F.col("doc_id").alias("__shared")).count().where("count > 1 and __shared is not null").select("__shared")
+    shared = durable(ids)
+    if shared.isEmpty():
+        return docs.withColumn(name, row_key())
+    marked = docs.join(shared, docs["doc_id"] == shared["__shared"], "left")
+    return marked.withColumn(name, F.when(F.col("__shared").isNull(), row_key()).otherwise(_made_key())).drop("__shared")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.common import durable, row_key
+from cohortkit.llm.common import durable, with_row_keys
 from cohortkit.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -131,7 +131,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item, with or
-    without an ID."""
-    docs = docs.withColumn("__key", row_key())
+    without an ID.  Rows that share an ID are judged each by its own text."""
+    docs = with_row_keys(docs, "__key")
     leaks = contaminated(docs.select(F.col("__key").alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("__leak")).distinct()
     return docs.join(leaks, docs["__key"] == F.col("__leak"), "left_anti").drop("__key")

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortkit.llm.common import durable, row_key, shingle_sets, text_chunks
+from cohortkit.llm.common import durable, shingle_sets, text_chunks, with_row_keys
 from cohortkit.operators.components import components
 from cohortkit.sources.tables import read_table
 
@@ -248,7 +248,8 @@ def _distinct_rows(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the one
     with the smallest ID.  Of rows with the same ID and text one stays.  Rows
-    with a NULL ID are compared like any other and come after those with one."""
-    docs = _distinct_rows(docs).withColumn("__key", row_key())
+    with a NULL ID, or with an ID that another text has too, are compared like
+    any other and come after those with an ID of their own."""
+    docs = with_row_keys(_distinct_rows(docs), "__key")
     dropped = near_duplicates(docs.select(F.col("__key").alias("doc_id"), "text")).where("not kept").select(F.col("doc_id").alias("__dropped"))
     return docs.join(dropped, docs["__key"] == F.col("__dropped"), "left_anti").drop("__key")

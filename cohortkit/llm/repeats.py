@@ -63,25 +63,50 @@ def _anchors(window: int):
     return find
 
 
+# Rows on their way to the task of their anchor.  ``dealt`` says which task that
+# is.  Rows with an ``end`` are finished spans, which may go anywhere.
+_CONTEXTS = "dealt long, anchor long, after binary, before binary, doc_id long, text_key long, place long, end long"
+_CONTEXT_SCHEMA = pa.schema([(c.split()[0], pa.binary() if "binary" in c else pa.int64()) for c in _CONTEXTS.split(", ")])
+# In place of an occurrence whose span is finished, but which others may repeat.
+_DONE = -(1 << 63)
+
+
+def _whole(where: tuple[int, int, int], after: bytes, before: bytes, anchor: int) -> tuple:
+    """The finished span of an occurrence that is repeated as far as seen."""
+    doc, key, place = where
+    return (doc ^ place, anchor, None, None, doc, key, place - len(before), place + len(after))
+
+
 def _contexts(window: int):
     """Up to a window of text from each anchor on, and what comes before it,
-    backwards."""
+    backwards.  Of occurrences that are alike on both sides only one goes on,
+    so that a passage met everywhere doesn't fill the task of its anchor."""
     size = window // ANCHOR_PART
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             found = batch.column("found")
             anchors = found.flatten()
-            row = pa.array(np.repeat(np.arange(len(found)), found.value_lengths().to_numpy(zero_copy_only=False)))
-            texts = batch.column("text").cast(pa.binary()).to_pylist()
-            places = anchors.field("place").to_pylist()
-            after, before = [], []
-            for i, place in zip(row.to_pylist(), places):
-                after.append(texts[i][place : place + window])
-                before.append(texts[i][max(0, place + size - window) : place][::-1])
-            yield pa.RecordBatch.from_arrays(
-                [anchors.field("anchor"), pa.array(after, pa.binary()), pa.array(before, pa.binary()), batch.column("doc_id").take(row), batch.column("text_key").take(row), anchors.field("place")],
-                ["anchor", "after", "before", "doc_id", "text_key", "place"])
+            rows = np.repeat(np.arange(len(found)), found.value_lengths().to_numpy(zero_copy_only=False)).tolist()
+            texts, docs, keys = (c.to_pylist() for c in (batch.column("text").cast(pa.binary()), batch.column("doc_id"), batch.column("text_key")))
+            met: dict[tuple, tuple] = {}
+            out = []
+            for row, anchor, place in zip(rows, anchors.field("anchor").to_pylist(), anchors.field("place").to_pylist()):
+                text = texts[row]
+                after, before = text[place : place + window], text[max(0, place + size - window) : place][::-1]
+                where = (docs[row], keys[row], place)
+                first = met.setdefault((anchor, after, before), where)
+                if first is where:
+                    continue
+                # Alike on both sides: each repeats the other.
+                if len(after) + len(before) >= window:
+                    if first[0] != _DONE:
+                        out.append(_whole(first, after, before, anchor))
+                        met[anchor, after, before] = (_DONE, _DONE, _DONE)
+                    out.append(_whole(where, after, before, anchor))
+            out += [(anchor, anchor, after, before, *where, None) for (anchor, after, before), where in met.items()]
+            columns = list(zip(*out)) or [()] * 8
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _CONTEXT_SCHEMA)], schema=_CONTEXT_SCHEMA)
 
     return cut
 
@@ -148,21 +173,22 @@ def _covered(window: int):
         group: list[tuple] = []
         for batch in small_batches(batches, 2048):
             out: list[tuple] = []
-            names = ("anchor", "after", "before", "doc_id", "text_key", "place")
-            for anchor, after, before, *where in zip(*(batch.column(c).to_pylist() for c in names)):
+            for _, anchor, after, before, *where, end in zip(*(c.to_pylist() for c in batch.columns)):
+                if end is not None:
+                    out.append((*where, end, anchor))
+                    continue
                 if group and group[-1][0] != anchor:
                     close(group, out)
                     group = []
+                known = None if where[0] == _DONE else tuple(where)
                 if group and group[-1][1:3] == (after, before):
                     # Alike on both sides: each is a repeat of the other.  One stays to meet the rest.
                     if len(after) + len(before) >= window:
-                        out.append((where[0], where[1], where[2] - len(before), where[2] + len(after), anchor))
-                        if group[-1][3]:
-                            doc, key, place = group[-1][3]
+                        for doc, key, place in filter(None, (known, group[-1][3])):
                             out.append((doc, key, place - len(before), place + len(after), anchor))
-                            group[-1] = (anchor, after, before, None)
+                        group[-1] = (anchor, after, before, None)
                     continue
-                group.append((anchor, after, before, tuple(where)))
+                group.append((anchor, after, before, known))
             yield _spans(out)
         out = []
         close(group, out)
@@ -193,13 +219,14 @@ def repeated_spans(docs: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
 
     schema = "doc_id long, text_key long, place long, anchor long"
     anchors = long_enough.select("doc_id", "text_key", "text").mapInArrow(_anchors(window), schema)
-    # Read twice below, from one exchange; a written copy would take more disk.
+    # Found twice, as a written copy would take more disk.
     anchors = anchors.join(reps, ["doc_id", "text_key"], "left_semi")
-    twice = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Written, so that Spark can split the join for anchors that are everywhere.
+    twice = durable(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
     found = anchors.join(twice, "anchor", "left_semi").groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("place", "anchor")).alias("found"))
     contexts = long_enough.select("doc_id", "text_key", "text").join(found, ["doc_id", "text_key"]).mapInArrow(
-        _contexts(window), "anchor long, after binary, before binary, doc_id long, text_key long, place long")
-    sorted_rows = contexts.repartition("anchor").sortWithinPartitions("anchor", "after", "before")
+        _contexts(window), _CONTEXTS)
+    sorted_rows = contexts.repartition("dealt").sortWithinPartitions("anchor", "after", "before")
     spans = sorted_rows.mapInArrow(_covered(window), "doc_id long, text_key long, first long, end long, repeat_id long")
     return durable(spans), copied
 
@@ -281,8 +308,8 @@ def remove_repeats(docs: DataFrame, window: int, words: int | None = None) -> Da
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What all documents lose to repeats of 400 bytes."""
-    return remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), 400).drop("others", "kept_text")
+    """All documents without repeats of 400 bytes, and what they lose."""
+    return remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), 400).drop("others").withColumnRenamed("kept_text", "text")
 
 
 def cut_repeats(docs: DataFrame, window: int, words: int | None = None) -> DataFrame:

@@ -117,6 +117,15 @@ def test_repeats_match_brute_force(spark, window):
         assert (got[i].n_removed, got[i].n_spans, got[i].kept_sha256) == (int(gone.sum()), runs, hashlib.sha256(left).hexdigest()), i
 
 
+def test_texts_that_share_an_id_are_judged_alone(spark):
+    copy, clean, leak = prose(70, 60), prose(71, 60), prose(72, 40)
+    docs = spark.createDataFrame([(1, copy), (5, copy), (5, clean), (6, leak), (6, clean + " more"), (7, None)], "doc_id long, text string")
+    kept = drop_near_duplicates(docs)
+    assert sorted((r.doc_id, r.text or "") for r in kept.collect()) in (sorted([(1, copy), (5, clean), (6, leak), (7, "")]), sorted([(1, copy), (6, clean + " more"), (6, leak), (7, "")]))
+    benchmark = spark.createDataFrame([(1, leak)], "item_id long, text string")
+    assert sorted((r.doc_id, r.text or "") for r in drop_contaminated(docs, benchmark).collect()) == sorted([(1, copy), (5, copy), (5, clean), (6, clean + " more"), (7, "")])
+
+
 def test_cut_repeats_keeps_other_columns(spark):
     shared = prose(2, 90)
     docs = documents(spark, [shared + " tail", "head " + shared, "short", None])
