@@ -2,9 +2,9 @@
 
 A document's windows are as long as the benchmark item they may hold, and line
 up with a five-word shingle of one.  Their SimHash fingerprints meet the items'
-in a multi-index: cut into one block more than the radius, two fingerprints
-within it must agree in a block.  Candidates are then compared exactly by their
-weighted shingles.
+in a multi-index of four blocks: two fingerprints within the radius differ in
+few bits of some block, and an item is listed under all blocks that near.
+Candidates are then compared exactly by their weighted shingles.
 """
 
 from __future__ import annotations
@@ -16,9 +16,11 @@ from cohortkit.llm.common import durable, with_row_keys
 from cohortkit.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-# Fingerprints this near, in bits of 64, make a candidate; one of 16 blocks of 4
-# bits must then agree.
+# Fingerprints this near, in bits of 64, make a candidate; one of their four
+# blocks of 16 bits must then differ in three bits or fewer.  Of unlike pairs
+# about one in 25 meets in a block.
 RADIUS = 15
+BLOCKS, BLOCK_BITS = 4, 16
 # Independent fingerprints of each text, of which one must be near.  At
 # similarity 0.8 a bit differs with probability 0.15, so about one pair in 40 is
 # too far apart in one fingerprint, and one in two million in all four.
@@ -67,18 +69,22 @@ def _simhashes(shingles: Column) -> Column:
 
 
 def _blocks(prints: str) -> Column:
-    """(fingerprint, block) for the numbered blocks of all fingerprints; near
-    ones agree in a block."""
-    width = 64 // (RADIUS + 1)
-    block = lambda p, i, j: F.shiftrightunsigned(p, j * width).bitwiseAND(F.lit((1 << width) - 1)) + ((i * (RADIUS + 1) + j) << width)
-    each = [(F.col(prints)[i], i, j) for i in range(FINGERPRINTS) for j in range(RADIUS + 1)]
-    return F.inline(F.array(*(F.struct(p.alias("print"), block(p, i, j).alias("block")) for p, i, j in each)))
+    """(print, block) for the numbered blocks of all fingerprints."""
+    bits = lambda p, j: F.shiftrightunsigned(p, j * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
+    each = [(F.col(prints)[i], i, j) for i in range(FINGERPRINTS) for j in range(BLOCKS)]
+    return F.inline(F.array(*(F.struct(p.alias("print"), (bits(p, j) + ((i * BLOCKS + j) << BLOCK_BITS)).alias("block")) for p, i, j in each)))
+
+
+def _near_blocks() -> Column:
+    """One row for each block that differs from ``block`` in as few bits as
+    some block of two near fingerprints does."""
+    changes = [x for x in range(1 << BLOCK_BITS) if x.bit_count() <= RADIUS // BLOCKS]
+    return F.explode(F.transform(F.lit(changes), lambda x: F.col("block").bitwiseXOR(x.cast("long"))))
 
 
 def _similarity(a: str, b: str) -> Column:
-    """Weighted Jaccard similarity, a shingle weighing as often as it occurs."""
-    times = lambda bag, h: F.size(F.filter(bag, lambda x: x == h))
-    shared = F.aggregate(F.array_distinct(a), F.lit(0), lambda n, h: n + F.least(times(F.col(a), h), times(F.col(b), h)))
+    """Weighted Jaccard similarity of two lists of numbered shingles."""
+    shared = F.size(F.array_intersect(a, b))
     return shared / (F.size(a) + F.size(b) - shared)
 
 
@@ -115,11 +121,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8)
     windows = durable(windows.withColumn("marks", _simhashes(F.col("window"))))
 
     left = windows.select("doc_id", "start", "length", _blocks("marks").alias("mark", "block"))
-    right = items.select("item_id", "length", _blocks("prints").alias("print", "block"))
+    right = items.select("item_id", "length", _blocks("prints").alias("print", "block")).select("item_id", "length", "print", _near_blocks().alias("block"))
     near = left.join(right, ["length", "block"]).where(F.bit_count(F.col("mark").bitwiseXOR(F.col("print"))) <= RADIUS)
     near = near.select("doc_id", "start", "length", "item_id").distinct()
-    compared = near.join(windows.drop("marks").distinct(), ["doc_id", "start", "length"]).join(items.select("item_id", "shingles").distinct(), "item_id")
-    scored = compared.select("doc_id", "item_id", "start", _similarity("window", "shingles").alias("similarity")).where(F.col("similarity") >= similarity)
+    texts_of = [windows.select("doc_id", "start", "length", _numbered(F.col("window")).alias("a")), items.select("item_id", _numbered(F.col("shingles")).alias("b"))]
+    compared = near.join(texts_of[0].distinct(), ["doc_id", "start", "length"]).join(texts_of[1].distinct(), "item_id")
+    scored = compared.select("doc_id", "item_id", "start", _similarity("a", "b").alias("similarity")).where(F.col("similarity") >= similarity)
     best = scored.groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", -F.col("start"))).alias("best"))
     return best.select("doc_id", "item_id", (-F.col("best.col2")).alias("start"), "best.similarity")
 
