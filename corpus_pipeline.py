@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, data folder) and returns the documents it
 keeps; the last returns packed pieces.  Between stages the documents are
-written as Parquet and read again.
+written as Parquet and read again.  The stages set the session's Arrow batches
+to a size that suits long texts.
 """
 
 from __future__ import annotations
@@ -20,25 +21,37 @@ from cohortkit.sources.tables import read_table
 # A passage is worth removing when it repeats from so many bytes on, or with
 # more than fifty words, which can be shorter.
 REPEAT_BYTES, REPEAT_WORDS = 240, 51
+# Rows that Spark hands to Python at once.  Its usual 10,000 documents take tens
+# of MB on both sides, for every running task.
+BATCH_ROWS = 512
+
+
+def _small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    _small_batches(spark)
     return drop_toxic(docs, read_table(spark, data_dir, "labels"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    _small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    _small_batches(spark)
     return cut_repeats(docs, REPEAT_BYTES, REPEAT_WORDS)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    _small_batches(spark)
     return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    _small_batches(spark)
     return pack_documents(docs, tokenizer_path())
 
 
