@@ -3,7 +3,7 @@
 A document's windows are as long as the benchmark item they may hold, and line
 up with a five-word shingle of one.  Their SimHash fingerprints meet the items'
 in a multi-index of four blocks: two fingerprints within the radius differ in
-few bits of some block, and an item is listed under all blocks that near.
+few bits of some block, and both are listed under blocks with bits changed.
 Candidates are then compared exactly by their weighted shingles.
 """
 
@@ -75,10 +75,10 @@ def _blocks(prints: str) -> Column:
     return F.inline(F.array(*(F.struct(p.alias("print"), (bits(p, j) + ((i * BLOCKS + j) << BLOCK_BITS)).alias("block")) for p, i, j in each)))
 
 
-def _near_blocks() -> Column:
-    """One row for each block that differs from ``block`` in as few bits as
-    some block of two near fingerprints does."""
-    changes = [x for x in range(1 << BLOCK_BITS) if x.bit_count() <= RADIUS // BLOCKS]
+def _near_blocks(bits: int) -> Column:
+    """One row for each block that differs from ``block`` in so many bits or
+    fewer."""
+    changes = [x for x in range(1 << BLOCK_BITS) if x.bit_count() <= bits]
     return F.explode(F.transform(F.lit(changes), lambda x: F.col("block").bitwiseXOR(x.cast("long"))))
 
 
@@ -120,9 +120,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8)
     windows = windows.select("doc_id", "start", "length", _bound(F.col("words"), _shingles).alias("window"))
     windows = durable(windows.withColumn("marks", _simhashes(F.col("window"))))
 
-    left = windows.select("doc_id", "start", "length", _blocks("marks").alias("mark", "block"))
-    right = items.select("item_id", "length", _blocks("prints").alias("print", "block")).select("item_id", "length", "print", _near_blocks().alias("block"))
-    near = left.join(right, ["length", "block"]).where(F.bit_count(F.col("mark").bitwiseXOR(F.col("print"))) <= RADIUS)
+    # Of the three bits, one is changed on the windows' side and two on the items'.
+    left = windows.select("doc_id", "start", "length", _blocks("marks").alias("mark", "block")).withColumn("block", _near_blocks(1))
+    right = items.select("item_id", "length", _blocks("prints").alias("print", "block")).withColumn("block", _near_blocks(RADIUS // BLOCKS - 1))
+    # Spark takes the listed items for as small as the benchmark and would broadcast them.
+    near = left.join(right.hint("merge"), ["length", "block"]).where(F.bit_count(F.col("mark").bitwiseXOR(F.col("print"))) <= RADIUS)
     near = near.select("doc_id", "start", "length", "item_id").distinct()
     texts_of = [windows.select("doc_id", "start", "length", _numbered(F.col("window")).alias("a")), items.select("item_id", _numbered(F.col("shingles")).alias("b"))]
     compared = near.join(texts_of[0].distinct(), ["doc_id", "start", "length"]).join(texts_of[1].distinct(), "item_id")
