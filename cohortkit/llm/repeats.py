@@ -231,8 +231,15 @@ def repeated_spans(docs: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
     return durable(spans), copied
 
 
+_RUNS = "doc_id long, text_key long, first long, end long, repeat_id long, finished boolean"
+_RUN_SCHEMA = pa.schema([(c.split()[0], pa.bool_() if "boolean" in c else pa.int64()) for c in _RUNS.split(", ")])
+
+
 def _short_runs(window: int, words: int):
-    """All runs of so many words that take less than a window of bytes."""
+    """All runs of so many words that take less than a window of bytes.
+
+    Runs that texts handled together repeat are finished there and merged
+    into spans; one row without a document tells others of each."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -244,9 +251,20 @@ def _short_runs(window: int, words: int):
                 row = np.searchsorted(begins, first, "right") - 1
                 short = (end - first < window) & (end <= begins[row + 1])
                 row, first, end = row[short], first[short], end[short]
-                keys = [batch.column(c).slice(lo, hi - lo).take(pa.array(row)) for c in ("doc_id", "text_key")]
-                places = [pa.array(x.astype(np.int64)) for x in (first - begins[row], end - begins[row])]
-                yield pa.RecordBatch.from_arrays([*keys, *places, pa.array(range_hashes(buf, first, end).view(np.int64))], ["doc_id", "text_key", "first", "end", "repeat_id"])
+                ids, which, times = np.unique(range_hashes(buf, first, end).view(np.int64), return_inverse=True, return_counts=True)
+                keys = [batch.column(c).slice(lo, hi - lo) for c in ("doc_id", "text_key")]
+
+                def rows(at: np.ndarray, until: np.ndarray, finished: bool) -> pa.RecordBatch:
+                    places = [pa.array((x - begins[row[at]]).astype(np.int64)) for x in (first[at], end[until])]
+                    return pa.RecordBatch.from_arrays([*(k.take(pa.array(row[at])) for k in keys), *places, pa.array(ids[which[at]]), pa.array(np.full(len(at), finished))], schema=_RUN_SCHEMA)
+
+                once = np.flatnonzero(times[which] == 1)
+                yield rows(once, once, False)
+                again = np.flatnonzero(times[which] > 1)
+                new = (row[again][1:] != row[again][:-1]) | (first[again][1:] > end[again][:-1])
+                yield rows(again[np.r_[True, new][: len(again)]], again[np.r_[new, True][: len(again)]], True)
+                known = ids[times > 1]
+                yield pa.RecordBatch.from_arrays([*(pa.nulls(len(known), pa.int64()) for _ in range(4)), pa.array(known), pa.nulls(len(known), pa.bool_())], schema=_RUN_SCHEMA)
 
     return find
 
@@ -254,9 +272,11 @@ def _short_runs(window: int, words: int):
 def repeated_short_runs(docs: DataFrame, window: int, words: int) -> DataFrame:
     """Spans, as in :func:`repeated_spans`, of the runs of ``words`` words that
     occur more than once and are too short for the window."""
-    runs = durable(docs.select("doc_id", "text_key", "text").mapInArrow(_short_runs(window, words), "doc_id long, text_key long, first long, end long, repeat_id long"))
-    twice = runs.groupBy("repeat_id").count().where("count > 1").select("repeat_id")
-    return runs.join(twice, "repeat_id", "left_semi").select(runs.columns)
+    runs = durable(docs.select("doc_id", "text_key", "text").mapInArrow(_short_runs(window, words), _RUNS))
+    met = runs.where("finished is null or not finished").groupBy("repeat_id").agg(F.count("*").alias("n"), F.count_if(F.col("finished").isNull()).alias("known"))
+    twice = met.where("n > 1 or known > 0").select("repeat_id")
+    found = runs.where("not finished").join(twice, "repeat_id", "left_semi").select(runs.columns)
+    return found.union(runs.where("finished")).drop("finished")
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

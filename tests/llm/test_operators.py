@@ -22,7 +22,7 @@ from cohortkit.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from cohortkit.llm.neighbours import nearest_neighbours
 from cohortkit.llm.packing import WordTokens, best_fit, pack_documents, tokenizer_path
 from cohortkit.llm.quality import text_quality
-from cohortkit.llm.repeats import cut_repeats, remove_repeats
+from cohortkit.llm.repeats import cut_repeats, remove_repeats, repeated_short_runs
 from cohortkit.llm.sharding import shard_evenly
 from cohortkit.llm.toxicity import automaton, drop_toxic, fold, toxicity, weigh
 from cohortkit.llm.urls import filter_urls
@@ -284,3 +284,22 @@ def test_text_chunks_cover_every_row():
     assert [t.decode() for _, _, part in chunks for t in part] == [t or "" for t in texts]
     assert [(a, b) for a, b, _ in chunks] == [(0, 4), (4, 6), (6, 7)]
     assert list(text_chunks(pa.array([], pa.string()))) == []
+
+
+def test_short_runs_of_words_match_brute_force(spark):
+    r = random.Random(9)
+    phrase = " ".join(r.choices("abcd", k=30))  # repeated in one chunk of texts and across partitions
+    texts = [" ".join(r.choices("efghijklmn", k=r.randint(0, 40))) + (" " + phrase if i % 3 else "") + " z" * (i % 5) for i in range(60)]
+    width, count = 200, 12
+    places, seen = {}, Counter()
+    for i, t in enumerate(texts):
+        words, at = [], 0
+        for w in t.split(" "):
+            if w:
+                words.append((at, at + len(w)))
+            at += len(w) + 1
+        places[i] = [(words[k][0], words[k + count - 1][1]) for k in range(len(words) - count + 1)]
+        seen.update(t[a:b] for a, b in places[i])
+    docs = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], "doc_id long, text_key long, text string").repartition(7)
+    got = {(s.doc_id, k) for s in repeated_short_runs(docs, width, count).collect() for k in range(s.first, s.end)}
+    assert got == {(i, k) for i in places for a, b in places[i] if seen[texts[i][a:b]] > 1 for k in range(a, b)}
