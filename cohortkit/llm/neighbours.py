@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortkit.llm.common import durable
+from cohortkit.llm.common import durable, small_batches
 from cohortkit.sources.tables import read_table
 
 # Vectors that teach the centroids, and centroids at most.
@@ -25,8 +25,9 @@ TRAINING_ROWS, MAX_LISTS = 16_384, 4_096
 PROBE_SHARE, MIN_PROBES = 0.7, 8
 # Columns read between tests, and how sure a test is (standard deviations).
 COLUMNS, CAUTION = 16, 2.1
-# Candidates and queries that meet in one task.
-BLOCK_ROWS = 50_000
+# Candidates and queries that meet in one task, and so many at least where
+# there are few vectors for many tasks.
+BLOCK_ROWS, LEAST_ROWS = 50_000, 4_096
 
 
 def _finite(vector: str) -> Column:
@@ -56,17 +57,54 @@ def centroids(sample: np.ndarray, lists: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
-def _assign(centres: np.ndarray, probes: int):
-    """Each vector with the numbers of its nearest lists."""
+def _place(centres: np.ndarray):
+    """Each vector with the number of its nearest list."""
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                near = np.argsort(-(_unit(_matrix(batch.column("embedding"))) @ centres.T), axis=1, kind="stable")[:, :probes]
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(0, near.size + 1, near.shape[1], dtype=np.int32)), pa.array(near.ravel().astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([batch.column("vec_id"), batch.column("embedding"), lists], ["vec_id", "embedding", "lists"])
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            near = (_unit(_matrix(batch.column("embedding"))) @ centres.T).argmax(axis=1)
+            yield pa.RecordBatch.from_arrays([batch.column("vec_id"), batch.column("embedding"), pa.array(near.astype(np.int32))], ["vec_id", "embedding", "list"])
 
-    return assign
+    return place
+
+
+def blocks_of_lists(sizes: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first block and the number of blocks of each list.
+
+    Small lists share a block of about ``rows`` vectors, and a list that is
+    larger has blocks of its own."""
+    first, pieces = np.zeros(len(sizes), np.int64), np.maximum(1, -(-sizes // rows))
+    block, filled = 0, 0
+    for i, size in enumerate(sizes.tolist()):
+        if filled and filled + size > rows:
+            block, filled = block + 1, 0
+        first[i] = block
+        filled += size
+        if pieces[i] > 1:
+            block, filled = block + int(pieces[i]), 0
+    return first, pieces
+
+
+def _probe(centres: np.ndarray, probes: int, first: np.ndarray, pieces: np.ndarray):
+    """Each query once for every block that holds lists near it, with these
+    lists, the nearest first."""
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            near = np.argsort(-(_unit(_matrix(batch.column("embedding"))) @ centres.T), axis=1, kind="stable")[:, :probes].ravel()
+            query = np.repeat(np.arange(batch.num_rows), len(near) // max(1, batch.num_rows))
+            times = pieces[near]
+            piece = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            near, query = np.repeat(near, times), np.repeat(query, times)
+            block = first[near] + piece
+            order = np.lexsort((block, query))
+            near, query, block = near[order], query[order], block[order]
+            cuts = np.flatnonzero((np.diff(query, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
+            lists = pa.ListArray.from_arrays(pa.array(np.append(cuts, len(near)).astype(np.int32)), pa.array(near.astype(np.int32)))
+            at = pa.array(query[cuts])
+            yield pa.RecordBatch.from_arrays([batch.column("source_id").take(at), batch.column("embedding").take(at), lists, pa.array(block[cuts].astype(np.int32))], ["source_id", "embedding", "lists", "block"])
+
+    return probe
 
 
 def column_blocks(rows: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -75,16 +113,18 @@ def column_blocks(rows: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     return [(b, np.einsum("ij,ij->i", b, b)) for b in blocks]
 
 
-def scan(query: np.ndarray, blocks: list[tuple[np.ndarray, np.ndarray]], k: int) -> np.ndarray:
-    """Positions of the rows that may be among the ``k`` nearest to a query.
+def scan(query: np.ndarray, blocks: list[tuple[np.ndarray, np.ndarray]], k: int, lists: list[tuple[int, int]]) -> np.ndarray:
+    """Positions of the rows that may be among the ``k`` nearest to a query,
+    in the given lists (first row, end row).
 
     All are rotated unit vectors.  With d of D columns read, a row whose
-    partial squared distance times D/d exceeds the k-th best one by more than
-    a factor (1 + caution/sqrt(d))^2 is abandoned."""
-    width, size = len(query), len(blocks[0][1])
-    limit, kept, reached = np.inf, [], np.zeros(0, np.float32)
+    partial squared distance times D/d exceeds the k-th best one so far by
+    more than a factor (1 + caution/sqrt(d))^2 is abandoned."""
+    width = len(query)
+    limit, kept, reached, best = np.inf, [], [], np.zeros(0, np.float32)
     # A few rows set the first limit; the others are held to it.
-    for first, end in ((0, min(size, 64 * k)), (min(size, 64 * k), size)):
+    start = min(lists[0][1], lists[0][0] + 64 * k)
+    for first, end in [(lists[0][0], start), (start, lists[0][1]), *lists[1:]]:
         alive, partial, read = None, np.zeros(end - first, np.float32), 0
         for columns, squares in blocks:
             part = query[read : read + COLUMNS]
@@ -94,24 +134,35 @@ def scan(query: np.ndarray, blocks: list[tuple[np.ndarray, np.ndarray]], k: int)
             slack = (1 + CAUTION / np.sqrt(read)) ** 2 if read < width else 1.0
             good = np.flatnonzero(partial * (width / read) <= limit * slack + 1e-5)
             alive, partial = good + first if alive is None else alive[good], partial[good]
-        kept.append(alive)
-        reached = np.concatenate((reached, partial))
-        if len(reached) >= k:
-            limit = np.partition(reached, k - 1)[k - 1]
-    return np.concatenate(kept)[reached <= limit + 1e-5]
+            if not len(alive):
+                break
+        else:
+            kept.append(alive)
+            reached.append(partial)
+            best = np.concatenate((best, partial))
+            if len(best) >= k:
+                best = np.partition(best, k - 1)[:k]
+                limit = best[k - 1]
+    return np.concatenate(kept)[np.concatenate(reached) <= limit + 1e-5] if kept else np.zeros(0, np.int64)
 
 
 def _search(k: int):
     def search(queries: pa.Table, rows: pa.Table) -> pa.Table:
         found: list[tuple[int, int, float]] = []
         if len(queries) and len(rows):
+            rows = rows.sort_by("list")
             q, x = _matrix(queries["embedding"].combine_chunks()), _matrix(rows["embedding"].combine_chunks())
             turn = np.linalg.qr(np.random.default_rng(5).normal(size=(x.shape[1],) * 2))[0]
             turned_q, turned_x = (_unit(q) @ turn).astype(np.float32), (_unit(x) @ turn).astype(np.float32)
             blocks = column_blocks(turned_x)
-            ids, norms = rows["vec_id"].to_numpy(), np.sqrt((x * x).sum(axis=1))
-            for number, vector, turned in zip(queries["vec_id"].to_pylist(), q, turned_q):
-                near = scan(turned, blocks, k)
+            ids, norms, numbers = rows["vec_id"].to_numpy(), np.sqrt((x * x).sum(axis=1)), rows["list"].to_numpy()
+            held, starts = np.unique(numbers, return_index=True)
+            ranges = dict(zip(held.tolist(), zip(starts.tolist(), [*starts[1:].tolist(), len(x)])))
+            for number, lists, vector, turned in zip(queries["source_id"].to_pylist(), queries["lists"].to_pylist(), q, turned_q):
+                probed = [ranges[n] for n in lists if n in ranges]
+                if not probed:
+                    continue
+                near = scan(turned, blocks, k, probed)
                 scores = (x[near] * vector).sum(axis=1) / (norms[near] * np.sqrt((vector * vector).sum()))
                 best = np.lexsort((ids[near], -scores))[:k]
                 found += [(number, int(ids[near[i]]), float(scores[i])) for i in best]
@@ -127,21 +178,23 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5) -> Data
     Score is the cosine of the original vectors in double precision; ties go
     to the smaller vec_id.  A vector that is NULL, all zero, holds NULL or a
     non-finite number, or isn't of the commonest length takes no part.
+    Repeated rows count once.  An ID with several vectors asks with each of
+    them, and is listed once for a query, with its best score.
 
     Of equal vectors only the ``k`` + 1 smallest IDs can be an answer, and
-    equal queries are searched once, so copies don't crowd a list.  Large
-    lists are cut into blocks; the queries that probe a list visit them all.
+    equal queries are searched once, so copies don't crowd a list.  Lists lie
+    in blocks of rows, which large lists have several of.  A query visits each
+    block once, whatever the number of its lists there.
     """
+    spark = vectors.sparkSession
     usable = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", is_query.alias("asks")).where(F.col("vec_id").isNotNull() & _finite("embedding"))
     lengths = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
     if lengths is None:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     usable = usable.where(F.size("embedding") == lengths.n)
     same = Window.partitionBy("embedding").orderBy("vec_id")
-    candidates = usable.select("vec_id", "embedding", F.row_number().over(same).alias("copy")).where(F.col("copy") <= k + 1).drop("copy")
-    asked = durable(usable.where("asks").select("vec_id", "embedding"))
-    sources = asked.groupBy("embedding").agg(F.min("vec_id").alias("vec_id")).select("vec_id", "embedding")
-    asking = asked.join(sources.withColumnRenamed("vec_id", "source_id"), "embedding").select(F.col("vec_id").alias("query_id"), "source_id")
+    candidates = usable.select("vec_id", "embedding", F.dense_rank().over(same).alias("copy")).where(F.col("copy") <= k + 1).select("vec_id", "embedding").distinct()
+    asked = durable(usable.where("asks").select("vec_id", "embedding").distinct().withColumn("source_id", F.xxhash64("embedding")))
 
     count = lengths["count"]
     share = min(1.0, TRAINING_ROWS / count)
@@ -150,22 +203,28 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5) -> Data
     centres = centroids(_unit(np.array(sample["embedding"].tolist(), np.float64)), lists) if len(sample) else np.eye(1, lengths.n)
     probes = min(len(centres), max(MIN_PROBES, int(np.ceil(PROBE_SHARE * len(centres)))))
 
-    schema = f"vec_id long, embedding {dict(vectors.dtypes)['embedding']}, lists array<int>"
-    stored = durable(candidates.mapInArrow(_assign(centres, 1), schema).withColumn("list", F.col("lists")[0]).drop("lists"))
-    probing = durable(sources.mapInArrow(_assign(centres, probes), schema).withColumn("list", F.explode("lists")).drop("lists"))
+    vector = f"embedding {dict(vectors.dtypes)['embedding']}"
+    stored = durable(candidates.mapInArrow(_place(centres), f"vec_id long, {vector}, list int"))
     # One row per list: MAX_LISTS bounds it.
-    parts = stored.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    asks = probing.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("turns"))
-    plan = F.broadcast(parts.join(asks, "list"))
-    block = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    rows = stored.join(plan, "list").select("vec_id", "embedding", "list", block("blocks").alias("block"), every("turns").alias("turn"))
-    queries = probing.join(plan, "list").select("vec_id", "embedding", "list", block("turns").alias("turn"), every("blocks").alias("block"))
-    key = ["list", "block", "turn"]
+    sizes = np.zeros(len(centres), np.int64)
+    for number, size in stored.groupBy("list").count().collect():
+        sizes[number] = size
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    first, pieces = blocks_of_lists(sizes, min(BLOCK_ROWS, max(LEAST_ROWS, int(sizes.sum()) // tasks)))
+    turns = 1 + asked.count() // BLOCK_ROWS
+
+    begins, cut = (F.array(*(F.lit(int(n)) for n in numbers)) for numbers in (first, pieces))
+    block = F.get(begins, F.col("list")) + F.pmod(F.xxhash64("vec_id"), F.get(cut, F.col("list")))
+    rows = stored.select("vec_id", "embedding", "list", block.cast("int").alias("block"), F.explode(F.sequence(F.lit(0), F.lit(turns - 1))).alias("turn"))
+    sources = asked.select("source_id", "embedding").dropDuplicates(["source_id"])
+    queries = sources.mapInArrow(_probe(centres, probes, first, pieces), f"source_id long, {vector}, lists array<int>, block int")
+    queries = queries.withColumn("turn", F.pmod("source_id", F.lit(turns)).cast("int"))
+    key = ["block", "turn"]
     found = queries.groupBy(*key).cogroup(rows.groupBy(*key)).applyInArrow(_search(k + 1), "source_id long, vec_id long, score double")
     best = Window.partitionBy("source_id").orderBy(F.desc("score"), "vec_id")
     found = found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1).drop("place")
-    ranked = asking.join(found, "source_id").where("query_id <> vec_id")
+    ranked = asked.select(F.col("vec_id").alias("query_id"), "source_id").join(found, "source_id").where("query_id <> vec_id")
+    ranked = ranked.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.common import held_out, text_chunks, training_rows, word_hashes
+from cohortkit.llm.common import durable, held_out, text_chunks, training_rows, word_hashes
 from cohortkit.sources.tables import read_table
 
 # Byte trigrams are hashed to so many indicators; as many more hold word
@@ -99,12 +99,14 @@ def text_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     The boundary of the model has score 0.3.  Only labelled documents outside
     the held-out fifth are learned from, about :data:`TRAINING_ROWS` of them.
     NULL and empty texts have no indicators and get the intercept's score.
-    With labels of one class only, or none, every score is 1.
+    With labels of one class only, every score is that class, 0 or 1; without
+    labels nothing speaks against a text, and every score is 1.
     """
-    rows = training_rows(docs, labels, "quality", TRAINING_ROWS)
+    # Written once, as both steps below read them.
+    rows = durable(training_rows(docs, labels, "quality", TRAINING_ROWS))
     classes = rows.agg(F.min("label"), F.max("label")).first()
     if classes[0] == classes[1]:
-        scored = docs.select("doc_id", F.lit(1.0).alias("score"))
+        scored = docs.select("doc_id", F.lit(0.0 if classes[0] == 0 else 1.0).alias("score"))
     else:
         model = np.array(rows.withColumn("one", F.lit(True)).groupBy("one").applyInPandas(_fit_group, "model array<double>").first().model, np.float64)
         scored = docs.select("doc_id", "text").mapInArrow(_score(model), "doc_id long, score double")

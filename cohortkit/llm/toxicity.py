@@ -1,7 +1,7 @@
 """Toxicity scores from a weighted lexicon.
 
-Texts are folded (case, accents' look-alikes, digits standing for letters),
-an Aho-Corasick automaton finds all lexicon terms that begin a word, phrases
+Texts are folded (case, accents, wide letters, look-alikes of other scripts
+and digits standing for letters), an Aho-Corasick automaton finds all lexicon terms that begin a word, phrases
 listed as exceptions cancel the terms inside them, and the summed weight is
 divided by the square root of the word count.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.common import held_out, text_chunks, training_rows
+from cohortkit.llm.common import durable, held_out, text_chunks, training_rows
 from cohortkit.sources.tables import read_table
 
 # Letters of other scripts and digits or signs that stand for Latin letters.
@@ -33,20 +34,25 @@ _FOLD = str.maketrans(LOOKALIKES)
 # Used with what labels teach, or alone where there are none.  A term counts
 # wherever a word begins with it; after a final space, only as a whole word.
 BASE_TERMS = {"idiot": 4.0, "moron": 4.0, "scum": 4.0, "worthless": 3.0, "pathetic": 3.0, "disgusting": 3.0, "loser ": 4.0, "stupid": 4.0}
+# Harmless phrases that hold a term.
 EXCEPTIONS = ("trash can", "trash bin", "class clown", "clown fish", "scum line")
 
 # The labelled documents that teach the lexicon; more would not change it much.
 TRAINING_ROWS = 16_000
 # Lengths of the word beginnings that may become terms.
 STEMS = range(4, 9)
-# Evidence a learned term needs (log-likelihood ratio) and the lexicon's size.
-MIN_EVIDENCE, MAX_TERMS = 30.0, 5_000
+# Evidence a learned term needs (log-likelihood ratio).
+MIN_EVIDENCE = 30.0
 
 _WORD = re.compile(r"\w+")
+_ACCENTS = re.compile("[\u0300-\u036f]+")
 
 
 def fold(text: str) -> str:
-    """Lower case with look-alike letters and digits replaced."""
+    """Lower case without accents, with wide letters, look-alike letters and
+    digits replaced."""
+    if not text.isascii():
+        text = _ACCENTS.sub("", unicodedata.normalize("NFKD", text))
     return text.lower().translate(_FOLD)
 
 
@@ -76,7 +82,14 @@ def weigh(text: str, terms: ahocorasick.Automaton) -> float:
             spared.append((start, start + size))
         elif size > at.get(start, (0, 0.0))[0]:
             at[start] = (size, weight)
-    total = sum(w for s, (n, w) in at.items() if not any(a <= s and s + n <= b for a, b in spared))
+    total, reach, phrases = 0.0, 0, iter(sorted(spared))
+    phrase = next(phrases, None)
+    for start, (size, weight) in sorted(at.items()):
+        # How far the phrases reach that begin here or earlier.
+        while phrase and phrase[0] <= start:
+            reach, phrase = max(reach, phrase[1]), next(phrases, None)
+        if start + size > reach:
+            total += weight
     return total / math.sqrt(text.count(" ") + text.count("\n") + 1) if total > 0 else 0.0
 
 
@@ -97,7 +110,8 @@ def learn_lexicon(rows: DataFrame) -> dict[str, float]:
     """Word beginnings that mark label 1, with log-odds weights.
 
     ``rows`` are (text, label).  Spark counts documents per beginning and
-    keeps at most :data:`MAX_TERMS` by evidence.  Of nested beginnings the
+    keeps those with enough evidence, which takes several documents each, so
+    the size of the sample bounds their number.  Of nested beginnings the
     shortest stays unless a longer one is clearly stronger.
     """
     counted = rows.mapInArrow(_count_stems, "term string, label int, n long").groupBy("term").agg(
@@ -110,17 +124,17 @@ def learn_lexicon(rows: DataFrame) -> dict[str, float]:
     evidence = 2 * (F.col("bad") * F.log(p / share) + F.when(F.col("good") > 0, F.col("good") * F.log((1 - p) / (1 - share))).otherwise(0))
     weight = F.log((F.col("bad") + 0.5) / sizes.bad) - F.log((F.col("good") + 0.5) / sizes.good)
     strong = counted.where((F.col("term") != "") & (F.col("bad") > 0)).select("term", weight.alias("weight"), evidence.alias("evidence"))
-    strong = strong.where(f"weight > 2.5 and evidence > {MIN_EVIDENCE}").orderBy(F.desc("evidence"), "term").limit(MAX_TERMS)
+    strong = strong.where(f"weight > 2.5 and evidence > {MIN_EVIDENCE}").select("term", "weight")
     learned: dict[str, float] = {}
-    for term, w, _ in sorted(map(tuple, strong.collect()), key=lambda r: (len(r[0]), r[0])):
+    for term, w in sorted(map(tuple, strong.collect()), key=lambda r: (len(r[0]), r[0])):
         if max((learned.get(term[:n], 0.0) for n in STEMS if n < len(term)), default=0.0) < w - 1.0:
             learned[term] = w
     return BASE_TERMS | learned
 
 
-def _weights(terms: Mapping[str, float], other: str):
+def _weights(terms: Mapping[str, float], exceptions: Sequence[str], other: str):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = automaton(terms)
+        found = automaton(terms, exceptions)
         for batch in batches:
             weights = [weigh(fold(t.decode("utf-8", "replace")), found) for _, _, texts in text_chunks(batch.column("text")) for t in texts]
             yield pa.RecordBatch.from_arrays([batch.column(other), pa.array(weights, pa.float64())], [other, "weight"])
@@ -141,23 +155,25 @@ def _cut(weights: np.ndarray, labels: np.ndarray) -> float:
     return float(w[best - 1] + w[best]) / 2
 
 
-def _learn(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], float]:
+def _learn(docs: DataFrame, labels: DataFrame, exceptions: Sequence[str]) -> tuple[dict[str, float], float]:
     """Terms with their weights, and the weight that parts the classes."""
-    rows = training_rows(docs, labels, "toxic", TRAINING_ROWS)
+    # Written once, as both steps below read them.
+    rows = durable(training_rows(docs, labels, "toxic", TRAINING_ROWS))
     terms = learn_lexicon(rows)
-    known = rows.mapInArrow(_weights(terms, "label"), "label int, weight double").toPandas()
+    known = rows.mapInArrow(_weights(terms, exceptions, "label"), "label int, weight double").toPandas()
     return terms, _cut(known["weight"].to_numpy(), known["label"].to_numpy()) if len(known) else 0.25
 
 
-def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def toxicity(docs: DataFrame, labels: DataFrame, exceptions: Sequence[str] = EXCEPTIONS) -> DataFrame:
     """doc_id, held_out, score (0 to 1) and predicted (1 from 0.5 up).
 
     Terms and the cut between the classes are learned from labelled documents
     outside the held-out fifth.  NULL, empty and wordless texts score 0.
-    Without usable labels the base terms and a fixed cut serve.
+    Without usable labels the base terms and a fixed cut serve.  Terms inside
+    one of the ``exceptions``, folded phrases, don't count.
     """
-    terms, cut = _learn(docs, labels)
-    weighed = docs.select("doc_id", "text").mapInArrow(_weights(terms, "doc_id"), "doc_id long, weight double")
+    terms, cut = _learn(docs, labels, exceptions)
+    weighed = docs.select("doc_id", "text").mapInArrow(_weights(terms, exceptions, "doc_id"), "doc_id long, weight double")
     score = F.col("weight") / (F.col("weight") + F.lit(cut))
     return weighed.select("doc_id", held_out().alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
 
@@ -167,13 +183,13 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def drop_toxic(docs: DataFrame, labels: DataFrame, exceptions: Sequence[str] = EXCEPTIONS) -> DataFrame:
     """``docs`` without the documents predicted toxic, each row judged by its
     own text."""
-    terms, cut = _learn(docs, labels)
+    terms, cut = _learn(docs, labels, exceptions)
 
     def spare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = automaton(terms)
+        found = automaton(terms, exceptions)
         for batch in batches:
             weights = np.array([weigh(fold(t.decode("utf-8", "replace")), found) for _, _, texts in text_chunks(batch.column("text")) for t in texts], float)
             yield batch.filter(pa.array(weights / (weights + cut) < 0.5))

@@ -15,8 +15,13 @@ from pyspark.sql import functions as F
 
 from cohortkit.sources.tables import read_table
 
-STRICT = ("casino", "porn", "xxx", "viagra", "escort", "spam", "gambling", "malware", "phishing", "warez")
-SOFT = ("adult", "ads", "bet", "bets", "bonus", "buy", "cheap", "click", "crack", "deal", "deals", "farm", "free", "jackpot", "loan", "loans", "pill", "pills", "poker", "pharmacy", "sex", "track", "tracker", "win", "winner", "x")
+# Words that alone tell of pornography, gambling, piracy or fraud.
+STRICT = ("casino", "casinos", "cialis", "gambling", "hentai", "malware", "phishing", "porn", "porno", "sportsbook", "viagra", "warez", "xxx")
+# Words that honest sites use too, but seldom together.
+SOFT = (
+    "adult", "ads", "bet", "bets", "betting", "bonus", "cheap", "clickbait", "coupon", "crack", "cracked", "dating", "discount", "escort", "escorts",
+    "free", "jackpot", "keygen", "loan", "loans", "lottery", "nude", "pharmacy", "pills", "poker", "sex", "sexy", "slots", "spam", "torrent", "tracker", "winner",
+)
 # Distinct soft terms that reject a URL together.
 SOFT_LIMIT = 2
 
@@ -35,8 +40,9 @@ def vocabulary(strict: Sequence[str] = STRICT, soft: Sequence[str] = SOFT) -> ah
 
 def is_rejected(url: str, terms: ahocorasick.Automaton) -> bool:
     """Whether the distinct whole-word terms of a URL weigh enough."""
-    url = url.lower()
-    found = {}
+    url, found = url.lower(), {}
+    if not len(terms):
+        return False
     for end, (word, weight) in terms.iter(url):
         start = end - len(word) + 1
         if not (start and url[start - 1].isalnum()) and not url[end + 1 : end + 2].isalnum():
@@ -44,11 +50,14 @@ def is_rejected(url: str, terms: ahocorasick.Automaton) -> bool:
     return sum(found.values()) >= SOFT_LIMIT
 
 
-def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    terms = vocabulary()
-    for batch in batches:
-        rejected = [is_rejected(u or "", terms) for u in batch.column("url").to_pylist()]
-        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("page_id", "host", "path")), pa.array(rejected, pa.bool_())], ["page_id", "host", "path", "rejected"])
+def _judge(strict: Sequence[str], soft: Sequence[str]):
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms = vocabulary(strict, soft)
+        for batch in batches:
+            rejected = [is_rejected(u or "", terms) for u in batch.column("url").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("page_id", "host", "path")), pa.array(rejected, pa.bool_())], ["page_id", "host", "path", "rejected"])
+
+    return judge
 
 
 def matching_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Column:
@@ -61,19 +70,20 @@ def matching_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Colum
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
-def filter_urls(pages: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame:
+def filter_urls(pages: DataFrame, rules: Mapping[str, str] = RULES, strict: Sequence[str] = STRICT, soft: Sequence[str] = SOFT) -> DataFrame:
     """page_id, host, path, the rule that decided (or NULL) and the verdict.
 
     The host follows the first ``://`` and has A-Z lower-cased.  A URL that is
     NULL or has no ``://`` has an empty host and path; no rule fits it, and
-    the vocabulary judges what text there is.
+    the vocabulary judges what text there is.  ``strict`` and ``soft`` are
+    lower-case words; one may be in both and is then strict.
     """
     rest = F.regexp_extract("url", r"(?s)^.*?://(.*)$", 1)
     path = F.regexp_extract(F.expr("substring(rest, length(host) + 1)"), r"^[^?#]*", 0)
     lower = F.translate("host", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     parts = pages.select("page_id", "url", F.coalesce(rest, F.lit("")).alias("rest")).withColumn("host", F.regexp_extract("rest", r"^[^/?#]*", 0))
     parts = parts.select("page_id", "url", lower.alias("host"), path.alias("path"))
-    judged = parts.mapInArrow(_judge, "page_id long, host string, path string, rejected boolean")
+    judged = parts.mapInArrow(_judge(strict, soft), "page_id long, host string, path string, rejected boolean")
     ruled = judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     verdict = F.coalesce(*(F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()), F.when(F.col("rejected"), "block").otherwise("allow"))
     return ruled.select("page_id", "host", "path", "rule", verdict.alias("verdict"))

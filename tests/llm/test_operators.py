@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -19,7 +20,7 @@ from cohortkit.operators.components import components
 from cohortkit.llm.decontamination import contaminated, drop_contaminated
 from cohortkit.llm.language import codewords, identify_languages
 from cohortkit.llm.near_duplicates import drop_near_duplicates, near_duplicates
-from cohortkit.llm.neighbours import nearest_neighbours
+from cohortkit.llm.neighbours import blocks_of_lists, nearest_neighbours
 from cohortkit.llm.packing import WordTokens, best_fit, pack_documents, tokenizer_path
 from cohortkit.llm.quality import text_quality
 from cohortkit.llm.repeats import cut_repeats, remove_repeats, repeated_short_runs
@@ -148,17 +149,25 @@ def test_shards_are_even_and_gapless(spark):
     texts = [*ODD, *(prose(i, 5 + i % 90) for i in range(600)), *["the same long copy " * 9] * 300]
     rows = shard_evenly(documents(spark, texts), 6).collect()
     assert len(rows) == len(texts)
-    sizes = Counter()
     for r in rows:
         raw = (texts[r.doc_id] or "").encode()
         assert (r["size"], r.text_crc32) == (len(raw) + 8, zlib.crc32(raw))
-        sizes[r.shard] += r["size"]
-    longest = max(len(t or "") for t in texts)
-    assert len(sizes) == 6 and max(sizes.values()) - min(sizes.values()) <= 2 * longest
     for s in range(6):
         assert sorted(r.slot for r in rows if r.shard == s) == list(range(sum(r.shard == s for r in rows)))
 
 
+@pytest.mark.parametrize("tolerance", [0.001, 0.05])
+def test_shards_miss_equal_sizes_by_no_more_than_the_tolerance(spark, tolerance):
+    texts = [*(prose(i, 5 + i % 90) for i in range(600)), *["the same long copy " * 9] * 300]
+    sizes = Counter()
+    for r in shard_evenly(documents(spark, texts), 6, tolerance).collect():
+        sizes[r.shard] += r["size"]
+    mean = sum(sizes.values()) / 6
+    # Each of a shard's two ends is off by the tolerance or by half a text.
+    miss = max(tolerance * mean, max(map(len, texts)) / 2 + 8)
+    assert len(sizes) == 6 and all(abs(size - mean) <= 2 * miss for size in sizes.values())
+
+
 def test_packing_round_trip(spark):
     texts = [*ODD[:-1], prose(1, 3000), "It's <|endoftext|> \x01 ok"]
     words = WordTokens(tokenizer_path())
@@ -186,6 +195,35 @@ def test_toxicity_folds_and_spares():
     assert weigh(fold("an іdiоt"), terms) > 0  # Cyrillic letters
     assert weigh(fold("the trash can is full, superidiot"), terms) == 0
     assert weigh("", terms) == 0
+    assert weigh(fold("an ídïöt"), terms) == weigh(fold("an ｉｄｉｏｔ"), terms) == weigh("an idiot", terms) > 0
+
+
+def test_phrases_spare_the_terms_that_lie_in_them():
+    """Against a check of every term with every phrase, on made-up words."""
+    weights, phrases = {"ab": 1.0, "abc": 2.0, "b c": 4.0, "ca": 8.0}, ["ab c", "c ca b", "abc abc"]
+    terms = automaton(weights, phrases)
+    r = random.Random(6)
+    for _ in range(300):
+        text = " ".join(r.choices(["ab", "abc", "c", "ca", "b"], k=r.randint(1, 12)))
+        begins = [i for i in range(len(text)) if i == 0 or text[i - 1] == " "]
+        spared = [(i, i + len(p)) for i in begins for p in phrases if text.startswith(p, i)]
+        longest = {i: max((t for t in weights if text.startswith(t, i)), key=len, default=None) for i in begins}
+        want = sum(weights[t] for i, t in longest.items() if t and not any(a <= i and i + len(t) <= b for a, b in spared))
+        assert weigh(text, terms) == pytest.approx(want / np.sqrt(text.count(" ") + 1))
+
+
+def test_long_texts_of_spared_terms_are_weighed_in_linear_time():
+    terms = automaton({"trash": 3.0}, ["trash can"])
+    started = time.process_time()
+    assert weigh("trash can " * 200_000, terms) == 0
+    assert time.process_time() - started < 20  # hours when each term meets each phrase
+
+
+@pytest.mark.parametrize("label", [0, 1, None])
+def test_quality_with_labels_of_one_class_is_that_class(spark, label):
+    labels = spark.createDataFrame([(i, label) for i in range(20)], "doc_id long, quality int")
+    rows = text_quality(documents(spark, ODD + [prose(i, 9) for i in range(20)]), labels).collect()
+    assert {(r.score, r.predicted) for r in rows} == {(0.0, 0) if label == 0 else (1.0, 1)}
 
 
 def test_models_learn_from_labels(spark):
@@ -237,6 +275,35 @@ def test_neighbours_are_exact_on_few_lists(spark):
     assert hits >= 27 and {r.query_id for r in got} == set(range(0, 300, 50))
 
 
+def test_neighbours_of_repeated_rows_and_ids(spark):
+    x = np.random.default_rng(2).normal(size=(60, 8)).round(3).tolist()
+    rows = [(i, v) for i, v in enumerate(x)] * 2 + [(7, x[0])] * 9
+    docs = spark.createDataFrame([(i, v, "clash") for i, v in rows], "vec_id long, embedding array<double>, list string")
+    got = nearest_neighbours(docs, F.col("vec_id") % 20 == 0).collect()
+    for q in (0, 20, 40):
+        mine = sorted((r.rank, r.vec_id) for r in got if r.query_id == q)
+        assert [r for r, _ in mine] == [1, 2, 3, 4, 5] and len({v for _, v in mine}) == 5
+    assert [r.vec_id for r in got if (r.query_id, r.rank) == (0, 1)] == [7]
+
+
+def test_lists_fill_blocks_without_overlap():
+    sizes = np.array([3, 0, 5, 30, 2, 9, 9, 0, 21])
+    first, pieces = blocks_of_lists(sizes, 10)
+    held = Counter()
+    for f, p, n in zip(first.tolist(), pieces.tolist(), sizes.tolist()):
+        for b in range(f, f + p):
+            held[b] += n / p
+    assert max(held.values()) <= 10 and pieces.tolist() == [1, 1, 1, 3, 1, 1, 1, 1, 3]
+
+
+def test_url_words_can_be_replaced(spark):
+    pages = spark.createDataFrame([(1, "http://a.org/red/blue"), (2, "http://a.org/black"), (3, "http://porn.org/red"), (4, "http://a.org/redder-blue")], "page_id long, url string")
+    verdicts = lambda **words: [r.verdict for r in sorted(filter_urls(pages, {}, **words).collect())]
+    assert verdicts(strict=["black"], soft=["red", "blue"]) == ["block", "block", "allow", "allow"]
+    assert verdicts(strict=[], soft=[]) == ["allow"] * 4
+    assert verdicts() == ["allow", "allow", "block", "allow"]
+
+
 def test_url_rules_come_before_words(spark):
     urls = ["http://a.example.com/en/1", "https://www.Example.com/en/x?q#f", "http://free-pills.example.org/", "http://casino.example.com/de", "http://freedom.org/", None, "no scheme", "http://x.net/fr/1", "http://a.com"]
     rows = {r.page_id: r for r in filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()}
