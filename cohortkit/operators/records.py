@@ -46,7 +46,7 @@ def exclude_records(df: DataFrame, bad: DataFrame, keys: Sequence[str]) -> DataF
     return df.join(listed, same, "left_anti")
 
 
-def join_left_many(one: DataFrame, many: DataFrame, key: str) -> DataFrame:
+def join_left_many(one: DataFrame, many: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Left join of one row per key with any number of rows per key.
 
     Spark can't split a skewed right side of a left join.  So the matches come
@@ -141,7 +141,9 @@ def repeat_rows(df: DataFrame, count: str) -> DataFrame:
     """Each row ``count`` times, without ``count``.
 
     Counts are first cut into chunks of at most :data:`EXPAND_CHUNK`, so no
-    generated array is longer than a chunk or than count / chunk.
+    generated array is longer than a chunk or than count / chunk.  The chunks
+    are dealt to all tasks before they are expanded, so the copies of one very
+    common row aren't made by one task.
     """
     n = F.col(count)
     chunks = F.concat(
@@ -149,7 +151,8 @@ def repeat_rows(df: DataFrame, count: str) -> DataFrame:
         F.array((n % EXPAND_CHUNK).cast("int")),
     )
     cols = [c for c in df.columns if c != count]
-    sized = df.select(*cols, F.explode(chunks).alias("__chunk")).where(F.col("__chunk") > 0)
+    sized = df.select(*cols, F.posexplode(chunks).alias("__place", "__chunk")).where(F.col("__chunk") > 0)
+    sized = sized.repartition(F.xxhash64("__place", *(F.col(f"`{c}`") for c in cols)))
     return sized.select(*cols, F.explode(F.array_repeat(F.lit(True), F.col("__chunk"))).alias("__copy")).drop("__copy")
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from cohortkit.session import relax_constraint_inference, settled
 
+# Histogram bins that one row lists at once.
+BIN_CHUNK = 1 << 16
 QUANTILE_LEVELS = (0.05, 0.25, 0.5, 0.75, 0.95)
 
 
@@ -300,7 +302,10 @@ def histogram_bins(df: DataFrame, value: str, width: float, center_type: str = "
         .agg(F.sum("n").alias("n"))
     )
     span = binned.agg(F.min("b").alias("lo"), F.max("b").alias("hi"))
-    grid = span.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("b"))
+    # Bins are listed chunk by chunk, so that a stray value far from the rest
+    # doesn't put them all into one array.
+    chunks = span.where(F.col("lo").isNotNull()).select("lo", "hi", F.explode(F.sequence("lo", "hi", F.lit(BIN_CHUNK).cast("long"))).alias("first"))
+    grid = chunks.select(F.explode(F.sequence("first", F.least("hi", F.col("first") + BIN_CHUNK - 1))).alias("b"))
     filled = grid.join(binned, "b", "left").select(
         (F.col("b") * F.lit(width)).cast(center_type).alias("bin_center"),
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.text import is_blank
-from cohortkit.operators.records import latest_with_ties
+from cohortkit.operators.records import join_left_many, latest_with_ties
 from cohortkit.operators.stats import sorted_distinct_list
 from cohortkit.plans.common import route_of
 from cohortkit.sources.tables import read_table
@@ -50,7 +50,7 @@ def latest_linked_survey(spark: SparkSession, data_dir: str, columns: list[str])
     survey = read_table(spark, data_dir, "survey_responses")
     paired = linked.join(survey, "record_id", "inner")
     kept = latest_with_ties(paired, ["SubjectID", "route"], "screening_timestamp").select("SubjectID", "route", *columns)
-    return r.select("SubjectID", "route").join(kept, ["SubjectID", "route"], "left").select("route", "SubjectID", *columns)
+    return join_left_many(r.select("SubjectID", "route"), kept, ["SubjectID", "route"]).select("route", "SubjectID", *columns)
 
 
 def screening_insurance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import days_between
 from cohortkit.functions.text import nan_to_null
+from cohortkit.operators.columns import columns_matching, drop_positions, relocate, select_alias, transform_across
 from cohortkit.operators.quality import presence_flags, window_flags
 from cohortkit.operators.records import exclude, exclude_records, join_left_many, latest_with_ties, top_one
-from cohortkit.operators.reshape import category_codes, pivot_wide
-from cohortkit.operators.stats import histogram_bins, interpolated_quantiles, pairwise_correlation
+from cohortkit.operators.reshape import category_codes, pivot_wide, split_last, unpivot_columns
+from cohortkit.operators.stats import histogram_bins, interpolated_quantiles, pairwise_correlation, summarise_across
 from cohortkit.plans.common import (
     BASELINE,
     ONLINE_DIRECT,
@@ -90,10 +91,7 @@ def build_visit_matrix(pain_visits: DataFrame, cohort_df: DataFrame) -> DataFram
         }
     )
     wide = pivot_wide(joined, COHORT_OUT, "event", MATRIX_EVENTS, MATRIX_VALUES, keys_unique=True)
-    cells = [f"{v}_{e}" for v in MATRIX_VALUES for e in MATRIX_EVENTS]
-    flagged = presence_flags(wide, cells)
-    present = [f"{v}_{e}_Present" for e in MATRIX_EVENTS for v in MATRIX_VALUES]
-    return flagged.select(*COHORT_OUT, *cells, *present)
+    return presence_flags(wide, [c for e in MATRIX_EVENTS for c in columns_matching(wide, suffix=f"_{e}")])
 
 
 def visit_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,6 +247,23 @@ def score_quantiles_by_event(spark: SparkSession, data_dir: str) -> DataFrame:
     return n.join(q, F.col("StudyEvent").eqNullSafe(F.col("__e")), "left").select("StudyEvent", "n", *names)
 
 
+def visit_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, range, mean and spread of every visit score over all visits.
+
+    The scores are all columns after the three that tell the visit, so a score
+    that an extract adds is summarised too.  One aggregation gives every
+    statistic of every score in one row, which is then split by its names."""
+    scores = drop_positions(visits(spark, data_dir), (1, 3))
+    scores = transform_across(scores, scores.columns, nan_to_null)
+    statistics = {"min": F.min, "max": F.max, "mean": F.avg, "sd": F.stddev_samp, "n": F.count}
+    row = summarise_across(scores, scores.columns, statistics)
+    row = transform_across(row, row.columns, lambda c: c.cast("double"))
+    long = unpivot_columns(row, [], row.columns).select(*split_last(F.col("variable"), "_", "score", "statistic"), "value")
+    table = pivot_wide(long, ["score"], "statistic", list(statistics), ["value"], keys_unique=True)
+    table = select_alias(table, [("score", "score"), *((s, f"value_{s}") for s in statistics)])
+    return relocate(table.withColumn("n", F.col("n").cast("long")), ["n"], before="min")
+
+
 def score_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assessment-event pain scores of cohort subjects with gaps and a missing
     flag.  The listing's mBPI is the pain intensity score of the visit."""

@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     # Wide projections of many CASE columns make constraint inference
     # exponential at planning time; the inferred filters are not needed.
     "spark.sql.constraintPropagation.enabled": "false",
+    # Intermediate tables go once nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

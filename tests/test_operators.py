@@ -180,6 +180,12 @@ def test_pairwise_correlation_with_pairwise_deletion(spark):
     assert abs(pdf.corr().loc["a", "b"] - cells[("a", "b")].r) < 1e-12
 
 
+def test_histogram_bins_reach_a_stray_value(spark):
+    got = histogram_bins(spark.createDataFrame([(1.0,), (200_001.0,)], "x double"), "x", 1.0)
+    summary = got.agg(F.count("*").alias("bins"), F.count_distinct("bin_center").alias("centres"), F.sum("n").alias("n")).first()
+    assert tuple(summary) == (200_001, 200_001, 2)
+
+
 def test_histogram_bins_right_closed_with_lowest_edge_rule(spark):
     df = spark.createDataFrame([(v,) for v in [0.0, 5.0, 6.0, 15.0, 36.0, None]], "x double")
     got = [(r.bin_center, r.n) for r in histogram_bins(df, "x", 10.0).orderBy("bin_center").collect()]
