@@ -72,3 +72,24 @@ def test_pain_status_is_the_same_for_any_arrival(spark, tmp_path, seed):
         (d, a), *rest = sorted(days.items(), reverse=True)
         want[s] = (d, a, a - rest[0][1] if rest else None)
     assert got == want
+
+
+def test_pain_status_keeps_many_subjects_in_one_state(spark, tmp_path):
+    schema = "SubjectID string, _TDATE string, _AVERAGE string"
+
+    def deliver(entries):
+        spark.createDataFrame(entries, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        query = start_pain_status(spark, f"{tmp_path}/in", f"{tmp_path}/run")
+        query.awaitTermination()
+        states = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+        return max(states), {row.SubjectID: tuple(row)[1:] for row in read_pain_status(spark, f"{tmp_path}/run").collect()}
+
+    n, day = 4000, dt.date(2022, 1, 5)
+    states, got = deliver([(f"s{i}", "2022-01-05", str(i % 11)) for i in range(n)])
+    assert 0 < states < 0.6 * n
+    assert got == {f"s{i}": (day, i % 11, None, None, None) for i in range(n)}
+    # Again, lower on the same day, earlier, and later.
+    _, now = deliver([("s1", "2022-01-05", "1"), ("s2", "2022-01-05", "0"), ("s3", "2022-01-04", "9"), ("s4", "2022-02-01", "1")])
+    assert now == got | {"s3": (day, 3, dt.date(2022, 1, 4), 9, -6), "s4": (dt.date(2022, 2, 1), 1, day, 4, -3)}
+    versions = spark.read.parquet(f"{tmp_path}/run/statuses").groupBy("SubjectID").count().where("count > 1")
+    assert {row.SubjectID for row in versions.collect()} == {"s3", "s4"}
