@@ -137,13 +137,13 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "row_number"
 EXPAND_CHUNK = 4096
 
 
-def repeat_rows(df: DataFrame, count: str) -> DataFrame:
-    """Each row ``count`` times, without ``count``.
+def split_counts(df: DataFrame, count: str, part: str) -> DataFrame:
+    """Rows with ``count`` cut into parts of at most :data:`EXPAND_CHUNK`,
+    numbered from 0 in ``part``.
 
-    Counts are first cut into chunks of at most :data:`EXPAND_CHUNK`, so no
-    generated array is longer than a chunk or than count / chunk.  The chunks
-    are dealt to all tasks before they are expanded, so the copies of one very
-    common row aren't made by one task.
+    A count ``n`` has no part above ``n / EXPAND_CHUNK``.  A shuffle or join on
+    ``part`` besides other keys deals the copies of a very common row to many
+    tasks.
     """
     n = F.col(count)
     chunks = F.concat(
@@ -151,9 +151,22 @@ def repeat_rows(df: DataFrame, count: str) -> DataFrame:
         F.array((n % EXPAND_CHUNK).cast("int")),
     )
     cols = [c for c in df.columns if c != count]
-    sized = df.select(*cols, F.posexplode(chunks).alias("__place", "__chunk")).where(F.col("__chunk") > 0)
-    sized = sized.repartition(F.xxhash64("__place", *(F.col(f"`{c}`") for c in cols)))
-    return sized.select(*cols, F.explode(F.array_repeat(F.lit(True), F.col("__chunk"))).alias("__copy")).drop("__copy")
+    return df.select(*cols, F.posexplode(chunks).alias(part, count)).where(F.col(count) > 0)
+
+
+def repeat_rows(df: DataFrame, count: str, dealt: bool = False) -> DataFrame:
+    """Each row ``count`` times, without ``count``.
+
+    Counts are first cut into parts, so no generated array is longer than a
+    part or than count / part.  The parts are dealt to all tasks before they
+    are expanded, so the copies of one very common row aren't made by one task.
+    With ``dealt`` the caller has done both, by :func:`split_counts` and a join
+    or shuffle on the parts, and rows are expanded where they are.
+    """
+    cols = [c for c in df.columns if c != count]
+    if not dealt:
+        df = split_counts(df, count, "__part").repartition(F.xxhash64("__part", *(F.col(f"`{c}`") for c in cols)))
+    return df.select(*cols, F.explode(F.array_repeat(F.lit(True), F.col(count))).alias("__copy")).drop("__copy")
 
 
 def check_union_types(left: DataFrame, right: DataFrame) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.dates import days_between
 from cohortkit.functions.text import blank_to_null, parse_int32, parse_number, parse_text_date
 from cohortkit.operators.asof import nearest_prior
-from cohortkit.operators.records import repeat_rows, top_one
+from cohortkit.operators.records import EXPAND_CHUNK, repeat_rows, split_counts, top_one
 from cohortkit.plans.common import ONLINE_BPI, RANDOMIZATION_BPI, cohort
 from cohortkit.sources.tables import read_table
 
@@ -116,7 +116,9 @@ def subject_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     counts - at most one row per calendar day per subject - and joined back
     on (subject, date), so a subject with a huge share of all records never
     lands whole in one window task.  Collapsed records are then expanded
-    back to one row per input record.
+    back to one row per input record.  Large counts are cut into parts before
+    the join, which also matches on the part: so the join itself deals the
+    copies of a very common record to many tasks, without another shuffle.
     """
     recs = timeline_records(spark, data_dir)
     keys = ["SubjectID", "source", "StudyEvent", "event_date"]
@@ -130,7 +132,17 @@ def subject_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("event_date").alias("__date"),
         (F.coalesce(before, F.lit(0)) + 1).cast("int").alias("seq"),
         days_between(F.col("event_date"), first).alias("days_since_first"),
+        "n",
     )
-    cond = collapsed["SubjectID"].eqNullSafe(ranks["__sid"]) & collapsed["event_date"].eqNullSafe(ranks["__date"])
-    ranked = collapsed.join(ranks, cond, "inner").select(*keys, "seq", "days_since_first", "__n")
-    return repeat_rows(ranked, "__n")
+    # No record of a day has more parts than the day's total would have.  In
+    # one select with the ranks, Spark would repeat the days before ranking them.
+    day_parts = F.sequence(F.lit(0), (F.col("n") / EXPAND_CHUNK).cast("int"))
+    ranks = ranks.withColumn("__day_part", F.explode(day_parts)).drop("n")
+    parts = split_counts(collapsed, "__n", "__part")
+    cond = (
+        parts["SubjectID"].eqNullSafe(ranks["__sid"])
+        & parts["event_date"].eqNullSafe(ranks["__date"])
+        & (parts["__part"] == ranks["__day_part"])
+    )
+    ranked = parts.join(ranks, cond, "inner").select(*keys, "seq", "days_since_first", "__n")
+    return repeat_rows(ranked, "__n", dealt=True)

@@ -5,9 +5,11 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections import Counter
 
 import pytest
 
+from cohortkit.operators.records import EXPAND_CHUNK
 from cohortkit.plans import doses, forms, pain_inventory, postcodes, screening
 from cohortkit.sources.csv import read_csv_text, write_csv
 
@@ -107,6 +109,43 @@ def test_nearest_prior_score_hides_earlier_scored_row(spark, tables):
     assert got == [("G29", 29), ("N", None)]
 
 
+def _timeline_tables(tables, forms):
+    row = "SubjectID string, StudyEvent string"
+    return tables(
+        pain_visits=([("A", "E1", D(2022, 1, 5)), (None, "E1", D(2022, 1, 3)), ("", "E1", D(2022, 1, 4))], f"{row}, PainImpactDate date"),
+        bpi_entries=([("A", "", "2022-01-01"), ("A", "", "UNK"), (None, "E1", None)], f"{row}, _TDATE string"),
+        form_entries=(forms, f"{row}, FormName string, _TDATE string"),
+    )
+
+
+def test_timeline_ranks_days_with_very_many_records(spark, tables):
+    many = 2 * EXPAND_CHUNK + 5
+    # One record repeated very often, a day of many different ones, and undated ones.
+    forms = [("A", "E1", "f", "2022/1/3")] * many
+    forms += [("A", f"E{i}", "g", "2022-01-04") for i in range(many)]
+    forms += [("A", "E1", "f", "2022-02-30")] * many
+    rows = pain_inventory.subject_timeline(spark, _timeline_tables(tables, forms)).collect()
+    got = Counter((r.SubjectID, r.source, r.event_date, r.seq, r.days_since_first) for r in rows)
+    assert got == {
+        ("A", "bpi", D(2022, 1, 1), 1, 0): 1,
+        ("A", "f", D(2022, 1, 3), 2, 2): many,
+        ("A", "g", D(2022, 1, 4), 2 + many, 3): many,
+        ("A", "visit", D(2022, 1, 5), 2 + 2 * many, 4): 1,
+        ("A", "f", None, 3 + 2 * many, None): many,
+        ("A", "bpi", None, 3 + 2 * many, None): 1,
+        (None, "visit", D(2022, 1, 3), 1, 0): 1,
+        (None, "bpi", None, 2, None): 1,
+        ("", "visit", D(2022, 1, 4), 1, 0): 1,
+    }
+
+
+def test_timeline_moves_its_records_twice_only(spark, tables):
+    """Once to collapse them and once to meet their ranks."""
+    timeline = pain_inventory.subject_timeline(spark, _timeline_tables(tables, [("A", "E1", "f", "2022-01-03")]))
+    plan = timeline._jdf.queryExecution().sparkPlan().toString()
+    assert "REPARTITION" not in plan and "RepartitionByExpression" not in plan
+
+
 def test_zip_codes_stay_text(spark, tmp_path):
     # Made-up zip-code list written as CSV, then read back with a declared schema.
     rows = [("K01-1", "02134"), ("K01-2", ""), ("K01-3", "NA"), ("K01-4", "02134-1234"), ("K01-5", " 2134 ")]
