Count duplicate rows of wide tables by digest, so tasks don't spill

Symptom: data_quality_scorecard spilled to disk on large tables.
Evidence: With tables of 74 million rows and 3.6 GB of heap for six tasks and files read in splits of 16 MB, 1,861 MB went to disk, all in the one stage that looks for duplicates in form_entries. Most rows there are distinct, so each task kept every row it read with all 17 columns.
Fix: Tables of more than five columns are grouped by subject and a SHA-256 digest of the row. Narrow tables are still grouped by their columns. Equal rows, NULLs and signed zeros count as before.
Effect: at 1 GB of input CPU 1287 -> 1231 s, shuffle 4.34 -> 3.73 GB, spill 1.86 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 40 -> 26 s, peak JVM execution memory of a task 885 -> 556 MB; at 6 GB of input CPU 6394 -> 5387 s, shuffle 26.59 -> 22.96 GB, spill 11.77 -> 0.00 GB, read 5.17 -> 5.17 GB, longest task 64 -> 40 s, peak JVM execution memory of a task 906 -> 772 MB; with hot keys, at 1 GB of input CPU 1532 -> 1156 s, shuffle 4.01 -> 3.48 GB, spill 1.64 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 51 -> 26 s, peak JVM execution memory of a task 918 -> 552 MB.

@@ -34,17 +34,40 @@ def subject_column(table: str) -> str:
     return "subjectid" if table == "postcodes" else "SubjectID"
 
 
+# Rows of more columns than this take less room as a digest.
+DIGEST_ABOVE_COLUMNS = 5
+
+
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a row of plain columns: the same for rows whose columns are
+    all equal, NULL being equal to NULL and -0.0 to 0.0.
+
+    Each value's text follows its length, so that different rows never make the
+    same text.
+    """
+    parts = []
+    for name, kind in df.dtypes:
+        c = F.col(f"`{name}`")
+        text = (c + F.lit(0.0) if kind in ("double", "float") else c).cast("string")
+        parts.append(F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")))
+    return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
 def key_counts(df: DataFrame, table: str) -> DataFrame:
     """(table_name, __key, __rows, __distinct): rows and distinct rows of
     ``df`` per subject key.
 
     Rows are first collapsed to distinct rows with a copy count (a partial
-    aggregation, so duplicates never travel).  Identical rows share their
-    key, so the distinct rows are then summed per key: one row per subject,
+    aggregation, so duplicates never travel).  Each task holds all distinct rows
+    that it reads, so wide rows are told apart by a digest.  Identical rows share
+    their key, so the distinct rows are then summed per key: one row per subject,
     however many rows a subject has.
     """
     k = F.col(f"`{subject_column(table)}`")
-    copies = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("__copies"))
+    row = [F.col(f"`{c}`") for c in df.columns]
+    if len(row) > DIGEST_ABOVE_COLUMNS:
+        row = [k, row_digest(df).alias("__digest")]
+    copies = df.groupBy(*row).agg(F.count(F.lit(1)).alias("__copies"))
     return copies.groupBy(k.alias("__key")).agg(
         F.sum("__copies").alias("__rows"), F.count(F.lit(1)).alias("__distinct")
     ).select(F.lit(table).alias("table_name"), "__key", "__rows", "__distinct")
