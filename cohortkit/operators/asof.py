Match visits to earlier pain entries in one join

Symptom: prior_bpi_asof shuffled about four times what it reads.
Evidence: The dates of all visits were made distinct, sent to two date buckets each, joined to the entries, regrouped to pick the nearest and joined back to the visits. That was six shuffles, and the visits were read twice.
Fix: Each entry date gets the span of days for which it is the nearest earlier one. The spans of a subject don't overlap, so one left join finds each visit's entry. Rows without a subject, date or match are kept as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 746 -> 480 s, shuffle 1.18 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.15 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 2230 -> 1511 s, shuffle 7.10 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 0.89 GB, longest task 37 -> 34 s, peak JVM execution memory of a task 537 -> 369 MB; with hot keys, at 1 GB of input CPU 587 -> 457 s, shuffle 0.94 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.13 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 226 -> 218 MB.

@@ -3,18 +3,23 @@ strictly before it, within a tolerance.
 
 Spark has no as-of join.  A plain equi-join on the key followed by a range
 filter emits every pair of a key's records, which explodes for a hot key.
-Here both sides are first reduced to one row per (key, date) - at most one
-per calendar day, however many records a key has - and the candidates are
-joined on (key, date bucket) with buckets as wide as the tolerance, so each
-date meets at most the dates of two buckets.  The matched dates then join
-back to the full left side on (key, date).
+Here the right side is first reduced to one row per (key, date) - at most one
+per calendar day, however many records a key has.  Each of these is the nearest
+one for the days after it, up to the next one's date or the tolerance.  These
+spans don't overlap, so a left row meets one at most, and a left join on
+(key, date bucket) gives the result without regrouping any rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Width of a date bucket in tolerances.  A span that reaches into a second
+# bucket is sent to both, which wide buckets make rare; narrow ones spread the
+# rows of a hot key over more tasks.
+BUCKET_TOLERANCES = 2
+
 
 def nearest_prior(
     left: DataFrame,
@@ -35,31 +40,28 @@ def nearest_prior(
     included.  ``left`` must not already hold the ``right_date``, gap or
     ``payload`` columns.
     """
-    width = int(tolerance_days)
+    days = int(tolerance_days)
     epoch = F.lit("1970-01-01").cast("date")
 
     def bucket(d: Column) -> Column:
-        return F.floor(F.datediff(d, epoch) / F.lit(width))
+        return F.floor(F.datediff(d, epoch) / F.lit(max(1, days * BUCKET_TOLERANCES)))
 
     # One candidate per (key, date): the smallest payload, NULL only if all are.
     cands = (
         right.where(F.col(right_date).isNotNull() & F.col(key).isNotNull())
-        .groupBy(key, right_date)
+        .groupBy(F.col(key).alias("__key"), right_date)
         .agg(F.min(payload).alias(payload))
-        .withColumn("__bucket", bucket(F.col(right_date)))
-    )
-    dates = (
-        left.where(F.col(left_date).isNotNull() & F.col(key).isNotNull())
-        .select(key, left_date)
-        .distinct()
-        .withColumn("__b", bucket(F.col(left_date)))
-        .select(key, left_date, F.explode(F.array(F.col("__b"), F.col("__b") - 1)).alias("__bucket"))
     )
-    gap = F.datediff(F.col(left_date), F.col(right_date))
-    pairs = dates.join(cands, [key, "__bucket"], "inner").withColumn(gap_name, gap).where(
-        (F.col(gap_name) > 0) & (F.col(gap_name) <= width)
+    following = F.lead(right_date).over(Window.partitionBy("__key").orderBy(right_date))
+    spans = cands.withColumn("__last", F.least(F.date_add(right_date, days), following))
+    buckets = F.sequence(bucket(F.date_add(right_date, 1)), bucket(F.col("__last")))
+    spans = spans.withColumn("__bucket", F.explode(buckets))
+    date = F.col(left_date)
+    match = (
+        (F.col(key) == F.col("__key"))
+        & (bucket(date) == F.col("__bucket"))
+        & (date > F.col(right_date))
+        & (date <= F.col("__last"))
     )
-    # The nearest date is the smallest gap; each date holds one candidate.
-    best = pairs.groupBy(key, left_date).agg(F.min_by(F.struct(right_date, gap_name, payload), F.col(gap_name)).alias("m"))
-    best = best.select(key, left_date, "m.*")
-    return left.join(best, [key, left_date], "left")
+    gap = F.datediff(date, F.col(right_date)).alias(gap_name)
+    return left.join(spans, match, "left").select(*(F.col(f"`{c}`") for c in left.columns), right_date, gap, payload)

@@ -6,6 +6,7 @@ import datetime as dt
 import itertools
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -244,6 +245,34 @@ def test_nearest_prior_matches_brute_force(spark):
     assert sorted((tuple(r) for r in got), key=repr) == _brute_asof(visits, entries, 30)
 
 
+@pytest.mark.parametrize("tolerance", [1, 7, 30])
+def test_nearest_prior_on_every_day_of_a_year(spark, tolerance):
+    """Whatever the place of a date in its bucket, and however dense the entries."""
+    first = dt.date(1969, 9, 1)
+    days = [first + dt.timedelta(days=i) for i in range(365)]
+    visits = [(s, d) for s in ("daily", "sparse") for d in days]
+    entries = [("daily", d, "1") for d in days] + [("sparse", d, None) for d in days[::43]]
+    v = spark.createDataFrame(visits, "SubjectID string, d date")
+    e = spark.createDataFrame(entries, "SubjectID string, bd date, avg string")
+    got = nearest_prior(v, e, "SubjectID", "d", "bd", "avg", tolerance).select("SubjectID", "d", "bd", "gap_days", "avg").collect()
+    assert sorted((tuple(r) for r in got), key=repr) == _brute_asof(visits, entries, tolerance)
+
+
+def test_nearest_prior_joins_once_and_keeps_rows_without_a_key(spark):
+    day = dt.date(2022, 3, 1)
+    v = spark.createDataFrame([(None, day, "x"), (None, day, "x"), ("", day, "y"), ("a", None, "z")], "k string, d date, note string")
+    e = spark.createDataFrame([(k, day - dt.timedelta(days=1), "5") for k in (None, "", "a")], "k string, bd date, avg string")
+    matched = nearest_prior(v, e, "k", "d", "bd", "avg", 30)
+    assert matched.columns == ["k", "d", "note", "bd", "gap_days", "avg"]
+    got = Counter(tuple(r) for r in matched.collect())
+    assert got == {
+        (None, day, "x", None, None, None): 2,
+        ("", day, "y", day - dt.timedelta(days=1), 1, "5"): 1,
+        ("a", None, "z", None, None, None): 1,
+    }
+    assert matched._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 def test_results_survive_repartitioning(spark):
     rows = [(f"k{i % 7}", i % 5 if i % 11 else None) for i in range(300)]
     df = spark.createDataFrame(rows, "k string, o int")
